@@ -134,6 +134,15 @@ class Sources:
         """Sources stored as Parquet under ``root``."""
         return cls(spark, parquet_folder(root))
 
+    @classmethod
+    def of_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Sources":
+        """Sources given as DataFrames, for instance tables built in memory."""
+
+        def missing(_spark: SparkSession, name: str) -> DataFrame:
+            raise MissingTable(name)
+
+        return cls(spark, missing, dict(frames))
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy whose table ``name`` is ``df`` (for instance a stream or a filtered view)."""
         return Sources(self.spark, self.loader, {**self.overrides, name: df})
