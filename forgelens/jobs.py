@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelens.plans import activity as A
 from forgelens.plans import checks as K
 from forgelens.plans import commits as C
+from forgelens.plans import dashboard as D
+from forgelens.plans import inventory as V
 from forgelens.plans import reviews as R
+from forgelens.runtime import ensure_checkpoint_dir, new_run_dir
+from forgelens.sinks import TableIndex, bulk_lines, json_array
 from forgelens.sources import Sources
 
 # Parameters of the scheduled datasets: a refresh window and the default community.
 SINCE_DEFAULT = "2014-01-01 00:00:00"
+REFRESH_SINCE = "2016-01-01 00:00:00"
+COMMUNITIES = ("Alpha", "Beta")
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -311,3 +317,83 @@ def review_time_percentiles_approx(spark: SparkSession, source_dir: str) -> Data
 def distinct_authors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct authors per repository."""
     return A.distinct_authors_approx(_src(spark, source_dir))
+
+
+# Full runs, reports and index loads. Each run writes into a new folder under the
+# shared output root and returns what it wrote, read back.
+
+
+def bulk_index_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bulk request lines of every document of the default community."""
+    return D.document_lines(_src(spark, source_dir))
+
+
+def packed_commit_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value rows of the packed commit report, as compact JSON arrays with epoch dates."""
+    packed = C.commits_packed(_src(spark, source_dir))
+    return packed.select("id", json_array(packed, "utime").alias("values"))
+
+
+def scm_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the five commit report files of the default community; rows per file."""
+    run = new_run_dir(spark, "scm_report")
+    return D.scm_report_files(_src(spark, source_dir), f"{run}/{C.DEFAULT_DASHBOARD}")
+
+
+def scr_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the review report file of the default community; rows in it."""
+    run = new_run_dir(spark, "scr_report")
+    return D.scr_report_files(_src(spark, source_dir), f"{run}/{R.DEFAULT_DASHBOARD}")
+
+
+def dashboard_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads all four document types of the default community into its indexes."""
+    run = new_run_dir(spark, "dashboard_index")
+    sink = TableIndex(spark, f"{run}/index")
+    return D.load_dashboard(_src(spark, source_dir), sink, replace=True, report_dir=f"{run}/reports")
+
+
+def dashboards_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs two communities bound to the same sources, each with its own indexes and reports."""
+    run = new_run_dir(spark, "dashboards_all")
+    src = _src(spark, source_dir)
+    communities = [D.Community(name, src) for name in COMMUNITIES]
+    sink = TableIndex(spark, f"{run}/index")
+    return D.load_dashboards(communities, sink, replace=True, report_root=f"{run}/reports")
+
+
+def commit_refresh_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes a commit index with commits authored from 2016-01-01 on; the index read back."""
+    run = new_run_dir(spark, "commit_refresh_since")
+    src = _src(spark, source_dir)
+    sink = TableIndex(spark, f"{run}/index")
+    index = "dashboard-scm"
+    sink.load(index, bulk_lines(C.commit_documents(src), index, "commit", "id"))
+    D.refresh_commits(src, sink, REFRESH_SINCE)
+    docs = D.commit_documents_in_index(sink)
+    return docs.select("id", "author_date", "hash", "author_uuid", "org_id", "added", "removed",
+                       "repo_id", "dashboard")
+
+
+def index_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replaces an index, loads the commit and repository documents twice; the index read back."""
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "index_upsert")
+    src = _src(spark, source_dir)
+    sink = TableIndex(spark, f"{run}/index")
+    index = "dashboard-scm"
+    sink.reset(index, D.SCM_TYPES)
+    lines = D.scm_lines(src, C.DEFAULT_DASHBOARD, C.MASTER_ONLY).checkpoint()
+    sink.load(index, lines)
+    sink.load(index, lines)
+    return sink.read(index)
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of every dataset of one full run."""
+    return V.stage_row_counts(_src(spark, source_dir))
+
+
+def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows read per source table and NULLs where none are promised."""
+    return V.source_snapshot(_src(spark, source_dir))
