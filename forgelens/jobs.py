@@ -19,6 +19,14 @@ from forgelens.plans import reviews as R
 from forgelens.runtime import ensure_checkpoint_dir, new_run_dir
 from forgelens.sinks import TableIndex, bulk_lines, json_array
 from forgelens.sources import Sources
+from forgelens.streaming import (
+    CommitDocumentsJob,
+    EventDocumentsJob,
+    event_documents_in_index,
+    review_times_from_state,
+    start_review_state,
+    table_stream,
+)
 
 # Parameters of the scheduled datasets: a refresh window and the default community.
 SINCE_DEFAULT = "2014-01-01 00:00:00"
@@ -370,7 +378,7 @@ def commit_refresh_since(spark: SparkSession, source_dir: str) -> DataFrame:
     index = "dashboard-scm"
     sink.load(index, bulk_lines(C.commit_documents(src), index, "commit", "id"))
     D.refresh_commits(src, sink, REFRESH_SINCE)
-    docs = D.commit_documents_in_index(sink)
+    docs = D.commit_documents_in_index(sink, index)
     return docs.select("id", "author_date", "hash", "author_uuid", "org_id", "added", "removed",
                        "repo_id", "dashboard")
 
@@ -397,3 +405,44 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows read per source table and NULLs where none are promised."""
     return V.source_snapshot(_src(spark, source_dir))
+
+
+# Streams. Each job reads its stream tables from ``source_dir`` until no input is
+# left, with progress checkpointed in its run folder, and returns the sink content.
+
+
+def review_times_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review times and patchsets maintained from a stream of changes."""
+    run = new_run_dir(spark, "review_times_stream")
+    src = _src(spark, source_dir)
+    sink = TableIndex(spark, f"{run}/index")
+    query = start_review_state(
+        table_stream(spark, source_dir, "changes"), sink, "review-state", f"{run}/checkpoint"
+    )
+    query.awaitTermination()
+    return review_times_from_state(sink, "review-state", src.trackers())
+
+
+def event_documents_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event documents kept current from a stream of changes."""
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "event_documents_stream")
+    sink = TableIndex(spark, f"{run}/index")
+    job = EventDocumentsJob(_src(spark, source_dir), sink, "dashboard-scr", f"{run}/state")
+    job.start(table_stream(spark, source_dir, "changes"), f"{run}/checkpoint").awaitTermination()
+    return event_documents_in_index(sink, "dashboard-scr")
+
+
+def commit_documents_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commit documents kept current while commits and actions arrive as streams."""
+    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "commit_documents_stream")
+    sink = TableIndex(spark, f"{run}/index")
+    job = CommitDocumentsJob(_src(spark, source_dir), sink, "dashboard-scm", f"{run}/state")
+    queries = job.start(
+        table_stream(spark, source_dir, "scmlog"), table_stream(spark, source_dir, "actions"),
+        f"{run}/checkpoint",
+    )
+    for query in queries:
+        query.awaitTermination()
+    return D.commit_documents_in_index(sink, "dashboard-scm")

@@ -140,9 +140,9 @@ def refresh_commits(src: Sources, sink, since: str, dashboard: str = C.DEFAULT_D
     sink.load(index, bulk_lines(docs, index, "commit", "id"))
 
 
-def commit_documents_in_index(sink: TableIndex, dashboard: str = C.DEFAULT_DASHBOARD) -> DataFrame:
-    """The commit documents held by a community's index, parsed back into columns."""
-    docs = sink.read(index_name(dashboard, "scm")).filter(F.col("doc_type") == "commit")
+def commit_documents_in_index(sink: TableIndex, index: str) -> DataFrame:
+    """The commit documents held by ``index``, parsed back into columns."""
+    docs = sink.read(index).filter(F.col("doc_type") == "commit")
     parsed = docs.select(
         F.from_json(
             "source", COMMIT_DOCUMENT, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
