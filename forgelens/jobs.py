@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.plans import activity as A
+from forgelens.plans import bots as B
 from forgelens.plans import checks as K
 from forgelens.plans import commits as C
 from forgelens.plans import dashboard as D
@@ -327,6 +328,11 @@ def distinct_authors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.distinct_authors_approx(_src(spark, source_dir))
 
 
+def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted bot flag of identities without one, learnt from those with one."""
+    return B.bot_account_classifier(_src(spark, source_dir))
+
+
 # Full runs, reports and index loads. Each run writes into a new folder under the
 # shared output root and returns what it wrote, read back.
 
