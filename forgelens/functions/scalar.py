@@ -62,8 +62,8 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def _trunc_div(x: Column, d: int) -> Column:
-    """Integer division truncated toward zero."""
-    return F.when(x >= 0, F.floor(x / d)).otherwise(-F.floor(-x / d)).cast("long")
+    """Integer division truncated toward zero (the remainder takes the sign of ``x``)."""
+    return ((x - x % d) / d).cast("long")
 
 
 def days_open(opened: ColumnOrName, closed: ColumnOrName) -> Column:

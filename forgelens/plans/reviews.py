@@ -63,14 +63,17 @@ def review_closed(src: Sources) -> DataFrame:
 
 
 def _timing(summary: DataFrame, retrieved: Column) -> DataFrame:
-    closed = F.coalesce(F.col("last_closing"), retrieved)
-    return summary.select(
+    # The retrieval time is a scalar subquery: bind it to a column once, so the
+    # day arithmetic below refers to the column instead of repeating the subquery.
+    closed = summary.select(
         F.col("issue_id").alias("id"),
         "opened",
-        F.when(F.col("opened").isNotNull(), closed).alias("closed"),
-        F.when(F.col("opened").isNotNull(), days_open(F.col("opened"), closed)).alias("timeopen"),
+        F.when(F.col("opened").isNotNull(), F.coalesce(F.col("last_closing"), retrieved)).alias("closed"),
         F.when(F.col("patchset_count") > 0, F.col("patchset_count")).cast("long").alias("patchsets"),
     )
+    return closed.select(
+        "id", "opened", "closed", days_open(F.col("opened"), F.col("closed")).alias("timeopen"), "patchsets"
+    )
 
 
 def review_times(src: Sources) -> DataFrame:
