@@ -13,16 +13,21 @@ from forgelens.operators.identity import (
 )
 from forgelens.operators.intervals import overlapping_pairs
 from forgelens.operators.ranking import dense_index, first_per_key, top_per_key
+from forgelens.operators.rows import complete_rows, fill_defaults, incomplete_rows, lost_keys
 
 __all__ = [
     "bridge",
     "commit_branch",
     "commits_on_any_branch",
     "commits_on_master",
+    "complete_rows",
     "dense_index",
     "enrollment_candidates",
+    "fill_defaults",
     "first_per_key",
     "in_period",
+    "incomplete_rows",
+    "lost_keys",
     "overlapping_pairs",
     "profiles",
     "registered",

@@ -22,6 +22,7 @@ from forgelens.operators import (
     commits_on_master,
     dense_index,
     enrollment_candidates,
+    fill_defaults,
     first_per_key,
     in_period,
     profiles,
@@ -88,12 +89,10 @@ def _with_org_names(df: DataFrame, src: Sources) -> DataFrame:
     orgs = src.organizations().select(
         F.col("id").alias("organization_id"), F.col("name").alias("_org_name")
     )
-    return df.join(orgs, "organization_id", "left").withColumns(
-        {
-            "org_id": F.coalesce(F.col("organization_id"), F.lit(0)).cast("long"),
-            "org_name": F.coalesce(F.col("_org_name"), F.lit(UNKNOWN_ORG)),
-        }
+    named = df.join(orgs, "organization_id", "left").withColumns(
+        {"org_id": F.col("organization_id").cast("long"), "org_name": F.col("_org_name")}
     )
+    return fill_defaults(named, {"org_id": 0, "org_name": UNKNOWN_ORG})
 
 
 def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_DASHBOARD) -> DataFrame:
@@ -242,12 +241,13 @@ def repository_projects(src: Sources) -> DataFrame:
         .groupBy("id")
         .agg(F.min(F.struct("project_id", "project_name")).alias("p"))
     )
-    return repos.join(matched, "id", "left").select(
+    joined = repos.join(matched, "id", "left").select(
         F.col("id").alias("repo_id"),
         F.col("name").alias("repo_name"),
-        F.coalesce(F.col("p.project_id"), F.lit(0)).cast("long").alias("project_id"),
-        F.coalesce(F.col("p.project_name"), F.lit(UNCLASSIFIED)).alias("project_name"),
+        F.col("p.project_id").alias("project_id"),
+        F.col("p.project_name").alias("project_name"),
     )
+    return fill_defaults(joined, {"project_id": 0, "project_name": UNCLASSIFIED})
 
 
 def repositories_top_level(src: Sources) -> DataFrame:

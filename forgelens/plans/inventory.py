@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import any_null
+from forgelens.operators import incomplete_rows
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
 from forgelens.schemas import NOT_NULL, SOURCE_SCHEMAS
@@ -62,7 +63,7 @@ def stage_row_counts(src: Sources, scope: C.Scope = C.MASTER_ONLY,
         "review_documents": review_docs,
         "event_documents": R.complete_events(enriched),
         "incomplete_reviews": R.incomplete_reviews(src, dashboard, review_docs),
-        "incomplete_events": enriched.filter(any_null(R.EVENT_DOCUMENT_COLUMNS)),
+        "incomplete_events": incomplete_rows(enriched, R.EVENT_DOCUMENT_COLUMNS),
     }
     return _union([
         df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(stage).alias("stage"), "rows")

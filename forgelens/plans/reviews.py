@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions import any_null, days_open, is_closing, is_event, is_opening, patchset_value
-from forgelens.operators import bridge, first_per_key, registered_bridge, with_profile
+from forgelens.functions import days_open, is_closing, is_event, is_opening, patchset_value
+from forgelens.operators import (
+    bridge,
+    complete_rows,
+    first_per_key,
+    incomplete_rows,
+    registered_bridge,
+    with_profile,
+)
 from forgelens.sources import Sources
 
 DEFAULT_DASHBOARD = "Dashboard"
@@ -187,7 +194,7 @@ def enriched_events(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
 
 def complete_events(enriched: DataFrame) -> DataFrame:
     """Event documents: complete enriched rows, one per change id (lowest uuid)."""
-    complete = enriched.filter(~any_null(EVENT_DOCUMENT_COLUMNS))
+    complete = complete_rows(enriched, EVENT_DOCUMENT_COLUMNS)
     return first_per_key(complete, ["id"], [F.col("uuid").asc()])
 
 
@@ -200,11 +207,11 @@ def event_documents(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
 def incomplete_events(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
                       review_docs: DataFrame | None = None) -> DataFrame:
     """Enriched events dropped from the documents because a value is missing (a multiset)."""
-    return enriched_events(src, dashboard, review_docs).filter(any_null(EVENT_DOCUMENT_COLUMNS))
+    return incomplete_rows(enriched_events(src, dashboard, review_docs), EVENT_DOCUMENT_COLUMNS)
 
 
 def incomplete_reviews(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
                        review_docs: DataFrame | None = None) -> DataFrame:
     """Review documents with at least one NULL among their columns."""
     docs = review_docs if review_docs is not None else review_documents(src, dashboard)
-    return docs.filter(any_null(REVIEW_DOCUMENT_COLUMNS))
+    return incomplete_rows(docs, REVIEW_DOCUMENT_COLUMNS)

@@ -16,6 +16,7 @@ import threading
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelens.plans import commits as C
@@ -24,6 +25,9 @@ from forgelens.sinks import TableIndex, bulk_lines
 from forgelens.sources import Sources
 from forgelens.streaming.landing import LandedTable
 
+# Commit id to hash, landed by id, so a new action finds its hash without a scan.
+_COMMIT_IDS = T.StructType([T.StructField("id", T.LongType()), T.StructField("rev", T.StringType())])
+
 
 class CommitDocumentsJob:
     """Keeps one community's commit documents current in ``sink`` under ``index``."""
@@ -37,6 +41,7 @@ class CommitDocumentsJob:
         self.scope = scope
         self.dashboard = dashboard
         self.commits = LandedTable(src.spark, f"{state_dir}/scmlog", SCMLOG, "rev", buckets)
+        self.commit_ids = LandedTable(src.spark, f"{state_dir}/commit_ids", _COMMIT_IDS, "id", buckets)
         self.actions = LandedTable(src.spark, f"{state_dir}/actions", ACTIONS, "commit_id", buckets)
         self._lock = threading.Lock()
 
@@ -59,13 +64,14 @@ class CommitDocumentsJob:
     def process_commits(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
             self.commits.append(batch, batch_id)
+            self.commit_ids.append(batch.select("id", "rev"), batch_id)
             self._rebuild(batch.select("rev").distinct())
 
     def process_actions(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
             self.actions.append(batch, batch_id)
             ids = batch.select(F.col("commit_id").alias("id")).distinct()
-            known = self.commits.read().select("id", "rev").join(ids, "id", "left_semi")
+            known = self.commit_ids.rows_for(ids)
             self._rebuild(known.select("rev").distinct())
 
     def start(self, commits: DataFrame, actions: DataFrame, checkpoint: str,
