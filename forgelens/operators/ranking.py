@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.runtime import ensure_checkpoint_dir
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key group under a total ``order``."""
@@ -38,15 +40,18 @@ def dense_index(df: DataFrame, key: str, id_col: str = "id", partitions: int | N
     ``df`` must hold each key once.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # ranges, so both uses below see the same partitions through exchange reuse.
+    # Range bounds come from a sample; the numbered rows are checkpointed once so
+    # that the partition sizes and the rows themselves come from the same ranges,
+    # also when an executor is lost and a stage has to be recomputed.
     ranged = (
         df.repartitionByRange(n, F.col(key).cast("binary"))
         .sortWithinPartitions(F.col(key).cast("binary"))
         .withColumn("_pos", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_pos"), 33))
         .withColumn("_row", F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
