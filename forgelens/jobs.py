@@ -328,6 +328,21 @@ def distinct_authors_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.distinct_authors_approx(_src(spark, source_dir))
 
 
+def contributor_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Authors per organisation and month who commit again within three months."""
+    return A.contributor_retention(_src(spark, source_dir))
+
+
+def review_load_by_reviewer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open reviews each person has voted on."""
+    return A.review_load_by_reviewer(_src(spark, source_dir))
+
+
+def time_to_merge_by_patchsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median days open of merged reviews by number of patchsets."""
+    return A.time_to_merge_by_patchsets(_src(spark, source_dir))
+
+
 def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted bot flag of identities without one, learnt from those with one."""
     return B.bot_account_classifier(_src(spark, source_dir))

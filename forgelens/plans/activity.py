@@ -194,3 +194,52 @@ def distinct_authors_approx(src: Sources, docs: DataFrame | None = None,
     )
     est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("commits")).cast("double")
     return g.select("repo_id", "repo_name", "commits", est.alias("authors"))
+
+
+def contributor_retention(src: Sources, docs: DataFrame | None = None, months: int = 3) -> DataFrame:
+    """Per organisation and month: active authors, and how many of them commit again
+    (under any organisation) within the next ``months`` months.
+
+    Each active month of an author vouches for the ``months`` months before it, so
+    the test is an equi-join on (author, month) with a fixed fan-out, not a pairing
+    of all of an author's months.
+    """
+    d = _docs(src, docs).select("org_id", "author_uuid", month_start("author_date").alias("month"))
+    active = d.distinct()
+    later = (
+        d.select("author_uuid", "month").distinct()
+        .select("author_uuid", F.explode(F.array(*[F.add_months("month", -k) for k in range(1, months + 1)]))
+                .alias("month"))
+        .distinct()
+        .withColumn("_again", F.lit(True))
+    )
+    flagged = active.join(later, ["author_uuid", "month"], "left")
+    counted = flagged.groupBy("org_id", "month").agg(
+        F.count(F.lit(1)).cast("long").alias("authors"),
+        F.count("_again").cast("long").alias("retained"),
+    )
+    return counted.withColumn("retention", F.col("retained") / F.col("authors"))
+
+
+def review_load_by_reviewer(src: Sources, events: DataFrame | None = None) -> DataFrame:
+    """Open reviews each person has cast a code-review vote on, at the retrieval time."""
+    e = events if events is not None else event_documents(src)
+    votes = e.filter((F.col("field") == "Code-Review") & (F.col("status") == "NEW"))
+    return votes.groupBy("uuid").agg(
+        F.max("name").alias("name"),
+        F.count_distinct("review").cast("long").alias("open_reviews"),
+        F.count(F.lit(1)).cast("long").alias("votes"),
+    )
+
+
+def time_to_merge_by_patchsets(src: Sources, docs: DataFrame | None = None) -> DataFrame:
+    """Merged reviews and their median whole days open, by number of patchsets.
+
+    The median is exact; its state per group is one counter per distinct day value.
+    """
+    d = docs if docs is not None else review_documents(src)
+    merged = d.filter((F.col("status") == "MERGED") & F.col("timeopen").isNotNull())
+    return merged.groupBy("patchsets").agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        F.median("timeopen").alias("median_days"),
+    )
