@@ -1,7 +1,12 @@
 """Reusable relational building blocks: identity resolution, branch reduction,
 per-key picks, dense ids and interval overlap."""
 
-from forgelens.operators.branches import commit_branch, commits_on_any_branch, commits_on_master
+from forgelens.operators.branches import (
+    commit_branch,
+    commit_branch_name,
+    commits_on_any_branch,
+    commits_on_master,
+)
 from forgelens.operators.identity import (
     bridge,
     enrollment_candidates,
@@ -18,6 +23,7 @@ from forgelens.operators.rows import complete_rows, fill_defaults, incomplete_ro
 __all__ = [
     "bridge",
     "commit_branch",
+    "commit_branch_name",
     "commits_on_any_branch",
     "commits_on_master",
     "complete_rows",

@@ -48,6 +48,21 @@ def commit_branch(src: Sources) -> DataFrame:
     )
 
 
+def commit_branch_name(src: Sources) -> DataFrame:
+    """``(id, branch_name)``: the reported branch of every commit with an existing branch row.
+
+    The same choice as :func:`commit_branch` in a single aggregation, for plans
+    that need only the name.
+    """
+    actions = src.actions().select("commit_id", "branch_id")
+    branches = src.branches().select(F.col("id").alias("branch_id"), F.col("name"))
+    choice = F.struct((F.col("name") != F.lit(MASTER)).alias("not_master"), F.col("name").alias("name"))
+    picked = actions.join(branches, "branch_id", "inner").groupBy("commit_id").agg(
+        F.min(choice).alias("pick")
+    )
+    return picked.select(F.col("commit_id").alias("id"), F.col("pick.name").alias("branch_name"))
+
+
 def commits_on_master(src: Sources) -> DataFrame:
     """Commit ids with at least one action on a branch named exactly ``master``."""
     master = src.branches().filter(F.col("name") == F.lit(MASTER)).select(

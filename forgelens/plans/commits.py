@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgelens.functions import author_label, short_message, to_utc, tz_hour
 from forgelens.operators import (
-    commit_branch,
+    commit_branch_name,
     commits_on_any_branch,
     commits_on_master,
     dense_index,
@@ -66,7 +66,7 @@ def _commit_log(src: Sources, scope: Scope) -> DataFrame:
 def _branch_of_commits(src: Sources, scope: Scope) -> DataFrame:
     """``(id, branch_name)`` of the commits in the branch scope, one row per commit."""
     if scope.all_branches:
-        return commit_branch(src).select("id", "branch_name")
+        return commit_branch_name(src)
     return commits_on_master(src).withColumn("branch_name", F.lit("master"))
 
 
