@@ -13,6 +13,7 @@ from forgelens.functions import any_null
 from forgelens.operators import incomplete_rows
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
+from forgelens.runtime import ensure_checkpoint_dir
 from forgelens.schemas import NOT_NULL, SOURCE_SCHEMAS
 from forgelens.sources import Sources
 
@@ -44,9 +45,14 @@ def source_snapshot(src: Sources) -> DataFrame:
 
 def stage_row_counts(src: Sources, scope: C.Scope = C.MASTER_ONLY,
                      dashboard: str = C.DEFAULT_DASHBOARD) -> DataFrame:
-    """Row count of every intermediate and final dataset of one full run."""
-    review_docs = R.review_documents(src, dashboard)
-    enriched = R.enriched_events(src, dashboard, review_docs)
+    """Row count of every intermediate and final dataset of one full run.
+
+    The review documents and the enriched events feed several stages; they are
+    checkpointed once so their joins run once.
+    """
+    ensure_checkpoint_dir(src.spark)
+    review_docs = R.review_documents(src, dashboard).checkpoint()
+    enriched = R.enriched_events(src, dashboard, review_docs).checkpoint()
     stages = {
         "commit_lines": C.commit_lines(src, scope),
         "commits": C.commits(src, scope, dashboard),
