@@ -75,32 +75,53 @@ def _loaded_counts(sink, indexes: Sequence[str], lines: Sequence[DataFrame], das
 
 def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
                    scope: C.Scope = C.MASTER_ONLY, replace: bool = False,
-                   report_dir: str | None = None, dateformat: str = "utime") -> DataFrame:
-    """Loads every document of one community; returns ``(dashboard, doc_type, documents)``.
-
-    ``sink`` is a :class:`forgelens.sinks.TableIndex` or a
-    :class:`forgelens.sinks.BulkIndexWriter`. With ``replace`` each index is
-    emptied (and its fields declared) once before loading. With ``report_dir`` the
-    report files go to ``<report_dir>/<dashboard>``.
+                   report_dir: str | None = None, dateformat: str = "utime",
+                   scm: bool = True, scr: bool = True) -> DataFrame:
+    """Loads the documents of one community; returns ``(dashboard, doc_type, documents)``.
+
+    ``sink`` is a :class:`forgelens.sinks.TableIndex`, a
+    :class:`forgelens.sinks.BulkIndexWriter`, or None to write report files only.
+    ``scm`` and ``scr`` choose the commit half, the review half or both. With
+    ``replace`` each index is emptied (and its fields declared) once before
+    loading. With ``report_dir`` the report files go to ``<report_dir>/<dashboard>``.
+    Branch and date scope never reach the review half.
     """
+    if sink is None and report_dir is None:
+        raise ValueError("give an index sink, a report directory or both")
     ensure_checkpoint_dir(src.spark)
-    scm, scr = index_name(dashboard, "scm"), index_name(dashboard, "scr")
-    # Shared by several outputs: materialised once in the checkpoint folder.
-    commit_rows = C.commits(src, scope, dashboard).checkpoint()
-    review_docs = R.review_documents(src, dashboard).checkpoint()
-    commit_docs = C.commit_documents(src, scope, dashboard, commit_rows)
-    if replace:
-        sink.reset(scm, SCM_TYPES)
-        sink.reset(scr, SCR_TYPES)
-    scm_docs = scm_lines(src, dashboard, scope, commit_docs)
-    scr_docs = scr_lines(src, dashboard, review_docs)
-    sink.load(scm, scm_docs)
-    sink.load(scr, scr_docs)
-    if report_dir is not None:
-        folder = f"{report_dir.rstrip('/')}/{dashboard}"
-        write_scm_report(src, folder, scope, dashboard, dateformat, commit_rows)
-        write_scr_report(src, folder, dashboard, dateformat, review_docs)
-    return _loaded_counts(sink, [scm, scr], [scm_docs, scr_docs], dashboard)
+    folder = f"{report_dir.rstrip('/')}/{dashboard}" if report_dir is not None else None
+    indexes, loaded = [], []
+    files: dict[str, str] = {}
+    if scm:
+        index = index_name(dashboard, "scm")
+        # Shared by the documents and the report files: materialised once.
+        commit_rows = C.commits(src, scope, dashboard).checkpoint()
+        if sink is not None:
+            if replace:
+                sink.reset(index, SCM_TYPES)
+            lines = scm_lines(src, dashboard, scope, C.commit_documents(src, scope, dashboard, commit_rows))
+            sink.load(index, lines)
+            indexes.append(index)
+            loaded.append(lines)
+        if folder is not None:
+            files.update(write_scm_report(src, folder, scope, dashboard, dateformat, commit_rows))
+    if scr:
+        index = index_name(dashboard, "scr")
+        review_docs = R.review_documents(src, dashboard).checkpoint()
+        if sink is not None:
+            if replace:
+                sink.reset(index, SCR_TYPES)
+            lines = scr_lines(src, dashboard, review_docs)
+            sink.load(index, lines)
+            indexes.append(index)
+            loaded.append(lines)
+        if folder is not None:
+            files.update(write_scr_report(src, folder, dashboard, dateformat, review_docs))
+    if sink is None:
+        counted = report_row_counts(src.spark, files)
+        return counted.select(F.lit(dashboard).alias("dashboard"), F.col("file").alias("doc_type"),
+                              F.col("rows").alias("documents"))
+    return _loaded_counts(sink, indexes, loaded, dashboard)
 
 
 def load_dashboards(communities: Sequence[Community], sink, names: Sequence[str] | None = None,

@@ -183,3 +183,16 @@ def test_source_snapshot_refuses_a_changed_schema(spark, tiny_dir):
         source_snapshot(src.with_table("scmlog", retyped))
     rows = {r.table: (r.rows, r.filled_nulls) for r in source_snapshot(src).collect()}
     assert len(rows) == 12 and all(n == 0 for _, n in rows.values())
+
+
+def test_halves_and_file_only_runs(spark, tiny_dir, scratch):
+    src = Sources.at(spark, tiny_dir)
+    sink = TableIndex(spark, f"{scratch}/index")
+    only_reviews = D.load_dashboard(src, sink, "Solo", scm=False).collect()
+    assert {r.doc_type for r in only_reviews} == {"review", "event"}
+    assert sink.read("solo-scm").count() == 0
+    files = D.load_dashboard(src, None, "Solo", report_dir=f"{scratch}/reports").collect()
+    assert {r.doc_type for r in files} == {
+        "scm-commits.json", "scm-messages.json", "scm-orgs.json", "scm-repos.json",
+        "scm-persons.json", "scr-reviews.json",
+    }
