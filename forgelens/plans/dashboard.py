@@ -61,9 +61,14 @@ def document_lines(src: Sources, dashboard: str = C.DEFAULT_DASHBOARD,
     return scm_lines(src, dashboard, scope).unionByName(scr_lines(src, dashboard))
 
 
-def _loaded_counts(sink, indexes: Sequence[str], lines: Sequence[DataFrame], dashboard: str) -> DataFrame:
+def _loaded_counts(sink, written: Sequence, lines: Sequence[DataFrame], dashboard: str) -> DataFrame:
+    """Distinct keys per document type of this run's loads.
+
+    A :class:`TableIndex` reads back only the generations this run wrote; other
+    sinks count the loaded lines again.
+    """
     if isinstance(sink, TableIndex):
-        parts = [sink.read(i) for i in indexes]
+        parts = [sink.loaded(generation) for generation in written]
     else:
         parts = [df.select("doc_type", "key") for df in lines]
     allrows = parts[0].select("doc_type", "key")
@@ -90,7 +95,7 @@ def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
         raise ValueError("give an index sink, a report directory or both")
     ensure_checkpoint_dir(src.spark)
     folder = f"{report_dir.rstrip('/')}/{dashboard}" if report_dir is not None else None
-    indexes, loaded = [], []
+    written, loaded = [], []
     files: dict[str, str] = {}
     if scm:
         index = index_name(dashboard, "scm")
@@ -100,8 +105,7 @@ def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
             if replace:
                 sink.reset(index, SCM_TYPES)
             lines = scm_lines(src, dashboard, scope, C.commit_documents(src, scope, dashboard, commit_rows))
-            sink.load(index, lines)
-            indexes.append(index)
+            written.append(sink.load(index, lines))
             loaded.append(lines)
         if folder is not None:
             files.update(write_scm_report(src, folder, scope, dashboard, dateformat, commit_rows))
@@ -112,8 +116,7 @@ def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
             if replace:
                 sink.reset(index, SCR_TYPES)
             lines = scr_lines(src, dashboard, review_docs)
-            sink.load(index, lines)
-            indexes.append(index)
+            written.append(sink.load(index, lines))
             loaded.append(lines)
         if folder is not None:
             files.update(write_scr_report(src, folder, dashboard, dateformat, review_docs))
@@ -121,7 +124,7 @@ def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
         counted = report_row_counts(src.spark, files)
         return counted.select(F.lit(dashboard).alias("dashboard"), F.col("file").alias("doc_type"),
                               F.col("rows").alias("documents"))
-    return _loaded_counts(sink, indexes, loaded, dashboard)
+    return _loaded_counts(sink, written, loaded, dashboard)
 
 
 def load_dashboards(communities: Sequence[Community], sink, names: Sequence[str] | None = None,
