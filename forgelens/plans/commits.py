@@ -102,9 +102,11 @@ def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_D
     enrollment start (NULL last), the lowest organisation id, the branch
     ``master`` before others, the branch name and the uuid.
     """
+    # Messages can be many kilobytes; only their first characters are reported,
+    # so they are cut before the rows travel through any shuffle.
     log = _commit_log(src, scope).select(
         "id", "rev", "author_id", "repository_id", "author_date", "author_date_tz",
-        "date", "date_tz", "message",
+        "date", "date_tz", short_message("message").alias("message"),
     )
     on_branch = log.join(_branch_of_commits(src, scope), "id", "inner")
     cands = _affiliation_candidates(on_branch, src)
@@ -125,7 +127,7 @@ def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_D
         author_label("author_name", "org_name").alias("name"),
         F.col("org_id"),
         F.col("repository_id").alias("repo_id"),
-        short_message("message").alias("message"),
+        F.col("message"),
         F.col("rev").alias("hash"),
         tz_hour("author_date_tz").alias("tz"),
         F.col("author_date_tz").alias("tz_orig"),
