@@ -99,20 +99,28 @@ def review_patchsets(src: Sources) -> DataFrame:
     return s.select(F.col("issue_id").alias("id"), F.col("patchset_count").cast("long").alias("patchsets"))
 
 
-def reviews(src: Sources) -> DataFrame:
-    """One row per review number among issues of a known tracker whose submitter is bridged.
+def _kept_reviews(src: Sources, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The issue kept per review number, with its bridged submitter's uuid.
 
-    The kept pair is the one with the lowest id, then the lowest uuid; the uuid
-    need not be registered.
+    ``extra`` issue columns travel along with the pick, which spares joining the
+    issues back to themselves by id for attributes of the kept row.
     """
-    issues = src.issues().select("id", "issue", "summary", "submitted_by", "status", "tracker_id")
+    issues = src.issues().select("id", "issue", "summary", "submitted_by", "status", "tracker_id", *extra)
     known = issues.join(
         src.trackers().select(F.col("id").alias("tracker_id")), "tracker_id", "left_semi"
     )
     people = bridge(src, "scr").withColumnRenamed("people_id", "submitted_by")
     pairs = known.join(people, "submitted_by", "inner")
-    kept = first_per_key(pairs, ["issue"], [F.col("id").asc(), F.col("uuid").asc()])
-    return kept.select(
+    return first_per_key(pairs, ["issue"], [F.col("id").asc(), F.col("uuid").asc()])
+
+
+def reviews(src: Sources) -> DataFrame:
+    """One row per review number among issues of a known tracker whose submitter is bridged.
+
+    The kept pair is the one with the lowest id, then the lowest uuid; the uuid
+    need not be registered.
+    """
+    return _kept_reviews(src).select(
         "id", F.col("issue").alias("review"), "summary",
         F.col("submitted_by").alias("submitter"), "status", "uuid",
     )
@@ -160,20 +168,34 @@ def review_documents(src: Sources, dashboard: str = DEFAULT_DASHBOARD) -> DataFr
     """Wide review documents: attributes, timing, patchsets and submitter.
 
     Rows with gaps stay: a review without opening change has NULL timing even when
-    merged, one without patchsets has NULL, never 0.
+    merged, one without patchsets has NULL, never 0. The Gerrit attributes are
+    those of the kept issue (one issue row per id).
     """
     timing = _timing(change_summary(src), retrieval_time_value(src))
-    submitters = review_submitters(src)
+    kept = _kept_reviews(src, ("branch", "url", "change_id", "project")).select(
+        "id", F.col("issue").alias("review"), "summary", F.col("submitted_by").alias("submitter"),
+        "status", "uuid", "branch", "url", F.col("change_id").alias("githash"), "project",
+    )
     wide = (
-        reviews(src)
-        .join(review_details(src), "id", "left")
-        .join(timing, "id", "left")
-        .join(submitters, "uuid", "left")
+        kept.join(timing, "id", "left")
+        .join(review_submitters(src), "uuid", "left")
         .withColumn("dashboard", F.lit(dashboard))
     )
     return wide.select(*REVIEW_DOCUMENT_COLUMNS)
 
 
+def review_attributes(src: Sources) -> DataFrame:
+    """What an event takes from its review, per review number: timing, patchsets,
+    status, branch and project of the kept review."""
+    timing = _timing(change_summary(src), retrieval_time_value(src))
+    kept = _kept_reviews(src, ("branch", "project")).select(
+        "id", F.col("issue").alias("review"), "status", "branch", "project"
+    )
+    return kept.join(timing, "id", "left").select(
+        "review", "opened", "closed", "branch", "project", "patchsets", "status", "timeopen"
+    )
+
+
 def enriched_events(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
                     review_docs: DataFrame | None = None) -> DataFrame:
     """Review events with the participant's profile and their review's attributes.
@@ -181,8 +203,12 @@ def enriched_events(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
     The review attributes join on the review number, so every event of a number
     carries the kept review's attributes.
     """
-    docs = review_docs if review_docs is not None else review_documents(src, dashboard)
-    attrs = docs.select("review", "opened", "closed", "branch", "project", "patchsets", "status", "timeopen")
+    if review_docs is not None:
+        attrs = review_docs.select(
+            "review", "opened", "closed", "branch", "project", "patchsets", "status", "timeopen"
+        )
+    else:
+        attrs = review_attributes(src)
     wide = (
         review_events(src)
         .join(review_participants(src), "uuid", "left")
