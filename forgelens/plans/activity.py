@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 from forgelens.functions import hours_between, month_start, week_start
 from forgelens.operators import top_per_key
-from forgelens.plans.commits import ALL_BRANCHES, commit_documents, commits
+from forgelens.plans.commits import ALL_BRANCHES, commit_document_columns, commits
 from forgelens.plans.reviews import event_documents, review_documents
 from forgelens.sources import Sources
 
 
-def _docs(src: Sources, docs: DataFrame | None) -> DataFrame:
-    return docs if docs is not None else commit_documents(src)
+def _docs(src: Sources, docs: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The commit documents' ``columns``, from ``docs`` or built with only the joins they need."""
+    return docs.select(*columns) if docs is not None else commit_document_columns(src, columns)
 
 
 def monthly_commits_by_organization(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Commits and distinct authors per organisation and calendar month."""
-    d = _docs(src, docs).withColumn("month", month_start("author_date"))
+    d = _docs(src, docs, ["org_id", "org_name", "author_date", "author_uuid"]).withColumn(
+        "month", month_start("author_date")
+    )
     return d.groupBy("org_id", "month").agg(
         F.min("org_name").alias("org_name"),
         F.count(F.lit(1)).cast("long").alias("commits"),
@@ -34,7 +37,9 @@ def monthly_commits_by_organization(src: Sources, docs: DataFrame | None = None)
 
 def monthly_active_authors_by_project(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Distinct authors, commits and distinct bot authors per project and month."""
-    d = _docs(src, docs).withColumn("month", month_start("author_date"))
+    d = _docs(src, docs, ["project_id", "project_name", "author_date", "author_uuid", "bot"]).withColumn(
+        "month", month_start("author_date")
+    )
     return d.groupBy("project_id", "month").agg(
         F.min("project_name").alias("project_name"),
         F.count_distinct("author_uuid").cast("long").alias("authors"),
@@ -45,7 +50,9 @@ def monthly_active_authors_by_project(src: Sources, docs: DataFrame | None = Non
 
 def lines_by_organization_year(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Lines added and removed per organisation and year of the author date."""
-    d = _docs(src, docs).withColumn("year", F.year("author_date"))
+    d = _docs(src, docs, ["org_id", "author_date", "added", "removed"]).withColumn(
+        "year", F.year("author_date")
+    )
     return d.groupBy("org_id", "year").agg(
         F.sum("added").cast("long").alias("added"),
         F.sum("removed").cast("long").alias("removed"),
@@ -57,7 +64,7 @@ def lines_by_organization_year(src: Sources, docs: DataFrame | None = None) -> D
 
 def commits_by_time_zone(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Commits and distinct authors per normalised time zone hour (NULL its own group)."""
-    return _docs(src, docs).groupBy("tz").agg(
+    return _docs(src, docs, ["tz", "author_uuid"]).groupBy("tz").agg(
         F.count(F.lit(1)).cast("long").alias("commits"),
         F.count_distinct("author_uuid").cast("long").alias("authors"),
     )
@@ -77,7 +84,7 @@ def commits_by_branch(src: Sources, rows: DataFrame | None = None) -> DataFrame:
 
 def newcomers_by_month(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Authors per month of their first reported commit, and how many of them are bots."""
-    first = _docs(src, docs).groupBy("author_uuid").agg(
+    first = _docs(src, docs, ["author_uuid", "author_date", "bot"]).groupBy("author_uuid").agg(
         F.min("author_date").alias("first"), F.max("bot").alias("bot")
     )
     return first.groupBy(month_start("first").alias("month")).agg(
@@ -144,7 +151,7 @@ def bot_activity_share(src: Sources, docs: DataFrame | None = None,
             F.when(F.col("total") > 0, F.col("by_bots") / F.col("total")).alias("share"),
         )
 
-    d = _docs(src, docs)
+    d = _docs(src, docs, ["bot"])
     e = events if events is not None else event_documents(src)
     return share(d, "commits").unionByName(share(e, "events"))
 
@@ -186,7 +193,7 @@ def review_time_percentiles_approx(src: Sources, docs: DataFrame | None = None,
 def distinct_authors_approx(src: Sources, docs: DataFrame | None = None,
                             relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct authors per repository, kept between 1 and the commit count."""
-    d = _docs(src, docs).filter(F.col("repo_id").isNotNull())
+    d = _docs(src, docs, ["repo_id", "repo_name", "author_uuid"]).filter(F.col("repo_id").isNotNull())
     g = d.groupBy("repo_id").agg(
         F.min("repo_name").alias("repo_name"),
         F.count(F.lit(1)).cast("long").alias("commits"),
@@ -204,7 +211,9 @@ def contributor_retention(src: Sources, docs: DataFrame | None = None, months: i
     the test is an equi-join on (author, month) with a fixed fan-out, not a pairing
     of all of an author's months.
     """
-    d = _docs(src, docs).select("org_id", "author_uuid", month_start("author_date").alias("month"))
+    d = _docs(src, docs, ["org_id", "author_uuid", "author_date"]).select(
+        "org_id", "author_uuid", month_start("author_date").alias("month")
+    )
     active = d.distinct()
     later = (
         d.select("author_uuid", "month").distinct()

@@ -313,3 +313,23 @@ def commit_documents(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str =
         .withColumnRenamed("date", "author_date")
     )
     return wide.select(*COMMIT_DOCUMENT_COLUMNS)
+
+
+def commit_document_columns(src: Sources, columns: list[str], scope: Scope = MASTER_ONLY,
+                            dashboard: str = DEFAULT_DASHBOARD) -> DataFrame:
+    """Only ``columns`` of :func:`commit_documents`, joining only the dimensions they need.
+
+    Each dimension is unique on its key (one line-count row per id, one
+    repository per id, one identity per uuid), so leaving a join out never changes
+    the rows; it only spares the shuffle.
+    """
+    wide = commits(src, scope, dashboard).withColumnRenamed("date", "author_date")
+    wanted = set(columns)
+    if wanted & {"added", "removed"}:
+        wide = wide.join(commit_lines(src, scope), "id", "left")
+    if wanted & {"repo_name", "project_id", "project_name"}:
+        wide = wide.join(repository_dimension(src), "repo_id", "left")
+    if "bot" in wanted:
+        bots = src.identities().select(F.col("uuid").alias("author_uuid"), F.col("is_bot").alias("bot"))
+        wide = wide.join(bots, "author_uuid", "left")
+    return wide.select(*columns)
