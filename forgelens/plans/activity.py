@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from forgelens.functions import hours_between, month_start, week_start
 from forgelens.operators import top_per_key
 from forgelens.plans.commits import ALL_BRANCHES, commit_document_columns, commits
-from forgelens.plans.reviews import event_documents, review_documents
+from forgelens.plans.reviews import event_documents, review_document_columns
 from forgelens.sources import Sources
 
 
+def _reviews(src: Sources, docs: DataFrame | None, columns: list[str]) -> DataFrame:
+    """The review documents' ``columns``, from ``docs`` or built with only the joins they need."""
+    return docs.select(*columns) if docs is not None else review_document_columns(src, columns)
+
+
 def _docs(src: Sources, docs: DataFrame | None, columns: list[str]) -> DataFrame:
     """The commit documents' ``columns``, from ``docs`` or built with only the joins they need."""
     return docs.select(*columns) if docs is not None else commit_document_columns(src, columns)
@@ -95,7 +100,7 @@ def newcomers_by_month(src: Sources, docs: DataFrame | None = None) -> DataFrame
 
 def review_time_by_project(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Reviews, merges and days open per review-side project."""
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["project", "status", "timeopen"])
     return d.groupBy("project").agg(
         F.count(F.lit(1)).cast("long").alias("reviews"),
         F.count(F.when(F.col("status") == "MERGED", 1)).cast("long").alias("merged"),
@@ -107,7 +112,7 @@ def review_time_by_project(src: Sources, docs: DataFrame | None = None) -> DataF
 
 def open_review_backlog(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Open reviews per project at the retrieval time, with their age."""
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["project", "status", "opened", "timeopen"])
     open_ = d.filter((F.col("status") == "NEW") & F.col("opened").isNotNull())
     return open_.groupBy("project").agg(
         F.count(F.lit(1)).cast("long").alias("open_reviews"),
@@ -119,7 +124,7 @@ def open_review_backlog(src: Sources, docs: DataFrame | None = None) -> DataFram
 
 def weekly_review_outcomes(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Reviews merged and abandoned per week (weeks start on Monday)."""
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["status", "closed"])
     done = d.filter(F.col("status").isin("MERGED", "ABANDONED") & F.col("closed").isNotNull())
     return done.groupBy(week_start("closed").alias("week")).agg(
         F.count(F.when(F.col("status") == "MERGED", 1)).cast("long").alias("merged"),
@@ -158,7 +163,7 @@ def bot_activity_share(src: Sources, docs: DataFrame | None = None,
 
 def first_review_response(src: Sources, docs: DataFrame | None = None) -> DataFrame:
     """Time from a review's opening to the first code-review vote at or after it."""
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["id", "opened"])
     opened = d.filter(F.col("opened").isNotNull()).select("id", "opened")
     votes = src.changes().filter(F.col("field") == "Code-Review").select(
         F.col("issue_id").alias("id"), "changed_on"
@@ -179,7 +184,7 @@ def review_time_percentiles_approx(src: Sources, docs: DataFrame | None = None,
     The rank error is at most ``1 / accuracy`` of the group size; returned values
     occur in the group.
     """
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["project", "timeopen"])
     timed = d.filter(F.col("timeopen").isNotNull())
     q = timed.groupBy("project").agg(
         F.count(F.lit(1)).cast("long").alias("reviews"),
@@ -246,7 +251,7 @@ def time_to_merge_by_patchsets(src: Sources, docs: DataFrame | None = None) -> D
 
     The median is exact; its state per group is one counter per distinct day value.
     """
-    d = docs if docs is not None else review_documents(src)
+    d = _reviews(src, docs, ["patchsets", "status", "timeopen"])
     merged = d.filter((F.col("status") == "MERGED") & F.col("timeopen").isNotNull())
     return merged.groupBy("patchsets").agg(
         F.count(F.lit(1)).cast("long").alias("reviews"),

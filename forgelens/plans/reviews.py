@@ -184,6 +184,28 @@ def review_documents(src: Sources, dashboard: str = DEFAULT_DASHBOARD) -> DataFr
     return wide.select(*REVIEW_DOCUMENT_COLUMNS)
 
 
+def review_document_columns(src: Sources, columns: list[str],
+                            dashboard: str = DEFAULT_DASHBOARD) -> DataFrame:
+    """Only ``columns`` of :func:`review_documents`, joining only what they need.
+
+    Timing joins one row per issue id and submitters one row per uuid, so leaving
+    either out never changes the rows.
+    """
+    wanted = set(columns)
+    extra = tuple(c for c in ("branch", "url", "change_id", "project")
+                  if c in wanted or (c == "change_id" and "githash" in wanted))
+    wide = _kept_reviews(src, extra).withColumnsRenamed(
+        {"issue": "review", "submitted_by": "submitter"}
+    )
+    if "change_id" in extra:
+        wide = wide.withColumnRenamed("change_id", "githash")
+    if wanted & {"opened", "closed", "timeopen", "patchsets"}:
+        wide = wide.join(_timing(change_summary(src), retrieval_time_value(src)), "id", "left")
+    if wanted & {"name", "bot"}:
+        wide = wide.join(review_submitters(src), "uuid", "left")
+    return wide.withColumn("dashboard", F.lit(dashboard)).select(*columns)
+
+
 def review_attributes(src: Sources) -> DataFrame:
     """What an event takes from its review, per review number: timing, patchsets,
     status, branch and project of the kept review."""
