@@ -343,6 +343,11 @@ def time_to_merge_by_patchsets(spark: SparkSession, source_dir: str) -> DataFram
     return A.time_to_merge_by_patchsets(_src(spark, source_dir))
 
 
+def first_commit_to_first_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from each person's first reported commit to their first submitted review."""
+    return A.first_commit_to_first_review(_src(spark, source_dir))
+
+
 def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted bot flag of identities without one, learnt from those with one."""
     return B.bot_account_classifier(_src(spark, source_dir))

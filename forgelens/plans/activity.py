@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions import hours_between, month_start, week_start
-from forgelens.operators import top_per_key
+from forgelens.functions import days_open, hours_between, month_start, week_start
+from forgelens.operators import bridge, first_per_key, top_per_key
 from forgelens.plans.commits import ALL_BRANCHES, commit_document_columns, commits
 from forgelens.plans.reviews import event_documents, review_document_columns
 from forgelens.sources import Sources
@@ -257,3 +257,23 @@ def time_to_merge_by_patchsets(src: Sources, docs: DataFrame | None = None) -> D
         F.count(F.lit(1)).cast("long").alias("reviews"),
         F.median("timeopen").alias("median_days"),
     )
+
+
+def first_commit_to_first_review(src: Sources, docs: DataFrame | None = None) -> DataFrame:
+    """Per person with a reported commit and a submitted review: the organisation and
+    time of their first commit, their first review submission, and the whole days
+    between them (negative when the review came first)."""
+    d = _docs(src, docs, ["id", "author_uuid", "author_date", "org_id"])
+    first = first_per_key(d, ["author_uuid"], [F.col("author_date").asc(), F.col("id").asc()]).select(
+        F.col("author_uuid").alias("uuid"), "org_id", F.col("author_date").alias("first_commit")
+    )
+    submitters = bridge(src, "scr").withColumnRenamed("people_id", "submitted_by")
+    reviews = (
+        src.issues().select("submitted_by", "submitted_on").join(submitters, "submitted_by", "inner")
+        .groupBy("uuid").agg(F.min("submitted_on").alias("first_review"))
+    )
+    both = first.join(reviews, "uuid", "inner")
+    return both.select(
+        "uuid", "org_id", "first_commit", "first_review",
+        days_open(F.col("first_commit"), F.col("first_review")).alias("days"),
+    )
