@@ -48,15 +48,16 @@ def lattice_points(x: np.ndarray) -> np.ndarray:
 
 
 def cells(vectors: np.ndarray, tables: int = TABLES, scale: float = SCALE, seed: int = 8) -> np.ndarray:
-    """The ``tables * PROBES`` lattice cells of each vector, as 64-bit numbers."""
+    """The ``tables * PROBES`` lattice cells of each vector; a cell modulo ``tables`` is its table."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     draw = np.random.default_rng(seed)
-    mix = draw.integers(1 << 62, size=9, dtype=np.int64) * 2 + 1
+    mix = draw.integers(1 << 62, size=8, dtype=np.int64) * 2 + 1
     out = []
     for table in range(tables):
         points = lattice_points(unit @ draw.normal(size=(vectors.shape[1], 8)) / scale)
-        number = (points * mix[:8]).sum(axis=2) + mix[8] * table
-        out.append(number ^ number >> 29)
+        number = (points * mix).sum(axis=2)
+        number ^= number >> 29
+        out.append(number - number % tables + table)
     return np.concatenate(out, axis=1)
 
 
@@ -82,14 +83,20 @@ def _linked(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
     return left, right, cell[left]
 
 
-def _first_meeting(vectors: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """Whether the cell is the lowest that the two vectors of a pair share, so that a pair counts once."""
+def _first_meeting(filed: np.ndarray, left: np.ndarray, right: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Whether the cell is the first that the two vectors of a pair share, so that a pair counts once."""
     first = np.zeros(len(left), bool)
-    for at in range(0, len(left), 4_000):
-        pairs = slice(at, at + 4_000)
-        a, b = (cells(matrix(vectors.take(pa.array(side[pairs])))) for side in (left, right))
-        shared = (a[:, :, None] == b[:, None, :]).any(axis=2)
-        first[pairs] = np.where(shared, a, np.iinfo(np.int64).max).min(axis=1) == cell[pairs]
+    filed = np.ascontiguousarray(filed.reshape(len(filed), TABLES, PROBES).transpose(1, 0, 2))
+    table, open_ = cell % TABLES, np.arange(len(left))
+    for number in range(TABLES):
+        a, b = filed[number, left[open_]], filed[number, right[open_]]
+        shared = a == b[:, :1]
+        for probe in range(1, PROBES):
+            shared |= a == b[:, probe, None]
+        here = table[open_] == number
+        lowest = np.where(shared[here], a[here], np.iinfo(np.int64).max).min(axis=1)
+        first[open_[here]] = lowest == cell[open_[here]]
+        open_ = open_[~here & ~shared.any(axis=1)]
     return first
 
 
@@ -135,8 +142,11 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([(c, "ascending") for c in ("label", "width", "cell", "low", "high")])
         left, right, cell = _linked(group, threshold)
-        once = _first_meeting(group["embedding"], left, right, cell)
-        ids, row = np.unique(group["vec_id"].to_numpy(), return_inverse=True)
+        ids, one, row = np.unique(group["vec_id"].to_numpy(), return_index=True, return_inverse=True)
+        width, filed = group["width"].to_numpy()[one], np.empty((len(ids), TABLES * PROBES), np.int64)
+        for own in (np.flatnonzero(width == w) for w in np.unique(width)):
+            filed[own] = cells(matrix(group["embedding"].take(pa.array(one[own]))))
+        once = _first_meeting(filed, row[left], row[right], cell)
         copies = group["copies"].to_numpy()
         a, b = row[left[once]], row[right[once]]
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
