@@ -21,6 +21,7 @@ PROBES = 4
 SCALE = 1.25
 CROWD = 1_000
 TASK_ROWS = 40_000
+PAIRS = 200_000
 
 
 def lattice_points(x: np.ndarray) -> np.ndarray:
@@ -61,15 +62,15 @@ def cells(vectors: np.ndarray, tables: int = TABLES, scale: float = SCALE, seed:
     return np.concatenate(out, axis=1)
 
 
-def _linked(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of pairs within ``threshold`` that meet in the same cell, and that cell."""
+def _linked(group: pa.Table, threshold: float):
+    """Row numbers of pairs within ``threshold`` that meet in the same cell, and that cell, some at a time."""
     names = ("label", "width", "cell", "low", "high")
     keys = np.stack([group[c].to_numpy() for c in names])
     edges = np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(group)]
     _, width, cell, low, high = keys
     block, starts = group["block"].to_numpy(), np.r_[0, np.cumsum(width)]
     flat = group["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    left, right, waiting = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
     for a, b in zip(edges.tolist(), edges[1:].tolist()):
         unit = flat[starts[a] : starts[b]].astype(np.float64).reshape(b - a, -1)
         unit /= np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
@@ -79,8 +80,11 @@ def _linked(group: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray,
         i, j = np.nonzero(near)
         left.append(i + a)
         right.append(j + a)
-    left, right = np.concatenate(left), np.concatenate(right)
-    return left, right, cell[left]
+        waiting += len(i)
+        if waiting > PAIRS or b == len(group):
+            i, j = np.concatenate(left), np.concatenate(right)
+            yield i, j, cell[i]
+            left, right, waiting = [], [], 0
 
 
 def _first_meeting(filed: np.ndarray, left: np.ndarray, right: np.ndarray, cell: np.ndarray) -> np.ndarray:
@@ -141,17 +145,18 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.sort_by([(c, "ascending") for c in ("label", "width", "cell", "low", "high")])
-        left, right, cell = _linked(group, threshold)
         ids, one, row = np.unique(group["vec_id"].to_numpy(), return_index=True, return_inverse=True)
         width, filed = group["width"].to_numpy()[one], np.empty((len(ids), TABLES * PROBES), np.int64)
         for own in (np.flatnonzero(width == w) for w in np.unique(width)):
             filed[own] = cells(matrix(group["embedding"].take(pa.array(one[own]))))
-        once = _first_meeting(filed, row[left], row[right], cell)
-        copies = group["copies"].to_numpy()
-        a, b = row[left[once]], row[right[once]]
+        copies, pairs = group["copies"].to_numpy()[one], []
+        for left, right, cell in _linked(group, threshold):
+            once = _first_meeting(filed, row[left], row[right], cell)
+            pairs.append((row[left[once]], row[right[once]]))
+        a, b = map(np.concatenate, zip(*pairs))
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        np.add.at(links, a, copies[right[once]])
-        np.add.at(links, b, copies[left[once]])
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
         before = None
         while before is None or (before != root).any():
             before = root.copy()
