@@ -1,0 +1,40 @@
+"""Small invented tables for the operators: odd rows, repeats, and columns whose names clash."""
+
+from __future__ import annotations
+
+import random
+
+import pytest
+
+CLASHING = "row string, facts int, text_hash string, score string, words int, copies string, removed int, first int"
+SCHEMA = f"doc_id long, text string, lang string, source string, n_chars long, {CLASHING}"
+
+
+@pytest.fixture(scope="session")
+def documents(spark):
+    """Builds documents from (doc_id, text[, lang[, source]]) with extra columns that clash with inner names."""
+    def build(rows):
+        full = []
+        for row in rows:
+            doc_id, text, lang, source = (*row, *(None,) * 4)[:4]
+            full.append((doc_id, text, lang, source, None if text is None else len(text), "r", 1, "h", "s", 2, "c", 3, 4))
+        return spark.createDataFrame(full, SCHEMA)
+
+    return build
+
+
+def prose(seed: int, words: int) -> str:
+    """Invented words, the same for the same seed."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(["ba", "ke", "li", "mo", "nu", "ra", "si", "to"], k=draw.randint(1, 4))) for _ in range(words))
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    """NULLs in every column, empty and blank texts, a very long one, and repeated rows and ids."""
+    long_text = "\n".join(prose(i, 40) for i in range(600))
+    return [
+        (None, prose(1, 30), "en", "a"), (1, None, None, None), (2, "", "en", "a"), (3, " \n\t ", "en", None), (4, "word", None, "b"),
+        (5, prose(2, 60), "en", "a"), (5, prose(2, 60), "en", "a"), (5, prose(3, 20), "de", "b"), (6, long_text, "en", "a"),
+        (7, prose(2, 60), "en", "b"), (8, " é ü\x00 漢字 ... 123", "fr", "c"), (None, None, None, None),
+    ]
