@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.rows import attach, stored, text_hash
+from forgelens.llm.rows import attach, each_list, stored, text_hash
 
 RARE = 4
 
@@ -130,18 +131,20 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
     def align(batches):
         for batch in batches:
-            columns = [batch[c].to_pylist() for c in ("before", "hashes", "words")]
+            columns = [each_list(batch[c]) for c in ("before", "hashes", "words")]
             cuts = [common_blocks(a, b, w, min_words) for a, b, w in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["later"], pa.array(cuts, pa.list_(pa.int32()))], ["doc", "cut"])
 
     def flags(batches):
         for batch in batches:
-            keep = []
-            for cut, n in zip(batch["cut"].to_pylist(), batch["n"].to_pylist()):
-                gone = set(cut)
-                keep.append([i not in gone for i in range(n)])
-            removed = [len(k) - sum(k) for k in keep]
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(keep, pa.list_(pa.bool_())), pa.array(removed)], ["doc", "keep", "removed"])
+            cuts, sizes = list(each_list(batch["cut"])), batch["n"].to_numpy()
+            starts = np.r_[0, np.cumsum(sizes)]
+            keep = np.ones(starts[-1], bool)
+            for start, cut in zip(starts.tolist(), cuts):
+                keep[start + np.array(cut, np.int64)] = False
+            flag = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keep))
+            removed = pa.array([len(cut) for cut in cuts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc"], flag, removed], ["doc", "keep", "removed"])
 
     doc_type = lines.schema["doc"].dataType.simpleString()
     cuts = (

@@ -7,6 +7,8 @@ operator depends on the order in which rows happen to be read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -55,7 +57,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of ``values`` between neighbouring offsets; empty stretches sum to zero."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
-    return total[offsets[1:]] - total[offsets[:-1]]
+def each_list(column: pa.ListArray) -> Iterator[list]:
+    """The lists of a column one at a time, so that a batch never lies in memory as Python objects."""
+    values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return (values[a:b].tolist() for a, b in zip(offsets, offsets[1:]))
