@@ -68,7 +68,7 @@ def _trunc_div(x: Column, d: int) -> Column:
 
 def days_open(opened: ColumnOrName, closed: ColumnOrName) -> Column:
     """Elapsed whole days, truncated toward zero, so it can be negative."""
-    return _trunc_div(epoch_micros(closed) - epoch_micros(opened), _SECONDS_PER_DAY * _MICROS_PER_SECOND)
+    return F.date_part(F.lit("DAY"), _col(closed) - _col(opened)).cast("long")
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -115,7 +115,8 @@ def is_opening(field: ColumnOrName = "field", old: ColumnOrName = "old_value",
                new: ColumnOrName = "new_value") -> Column:
     """An upload, or a status change to UPLOADED from patchset 1 read as a number."""
     f, o, n = _col(field), _col(old), _col(new)
-    first = o.try_cast("double") == 1.0
+    # The cast alone would also read type suffixes and hexadecimal text such as 1d or 0x1p0.
+    first = o.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$") & (o.try_cast("double") == 1.0)
     return F.coalesce(
         (f == "Upload") | ((f == "status") & (n == "UPLOADED") & first), F.lit(False)
     )

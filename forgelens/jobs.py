@@ -333,6 +333,11 @@ def contributor_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.contributor_retention(_src(spark, source_dir))
 
 
+def repository_activity_decay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month of the last commit and recent commits per repository."""
+    return A.repository_activity_decay(_src(spark, source_dir))
+
+
 def review_load_by_reviewer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open reviews each person has voted on."""
     return A.review_load_by_reviewer(_src(spark, source_dir))

@@ -1,11 +1,13 @@
 """Overlapping periods within a key, without pairing every row of a key with every other.
 
 Ordered by start, two periods ``x`` and ``y`` with ``x.start <= y.start`` overlap
-only if ``y`` starts inside ``x``. So each period ``x`` is spread over the time
-buckets its ``[start, end)`` covers, each ``y`` is placed in the bucket of its
-start, and the equi-join on ``(key, bucket)`` produces only pairs where ``y``
-starts inside one of ``x``'s buckets. The exact test then runs on those
-candidates. The work follows the number of overlapping pairs (plus the edge
+only if ``y`` starts inside ``x``. Time is cut into buckets of several widths, each
+twice the one before. Each period ``x`` is placed in the one or two buckets it
+covers of the narrowest width that is as long as it is, each ``y`` in the bucket of
+its start for every width, and the equi-join on ``(key, width, bucket)`` produces
+only pairs where ``y`` starts in one of ``x``'s buckets. A period has the same
+number of copies whether it lasts a day or two centuries. The exact test then runs
+on those candidates. The work follows the number of overlapping pairs (plus the edge
 buckets), not the square of the group size, so one person with a very long
 employment history stays cheap.
 """
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from forgelens.functions.scalar import epoch_micros
 
 _MICROS_PER_DAY = 86_400 * 1_000_000
+_LONGEST_DAYS = 10_000 * 366  # Spark's calendar ends with the year 9999
 
 
 def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end: str,
@@ -33,25 +36,28 @@ def overlapping_pairs(periods: DataFrame, key: str, row_id: str, start: str, end
         periods.filter(F.col(start).isNotNull() & F.col(end).isNotNull())
         .withColumn("_s", epoch_micros(start))
         .withColumn("_e", epoch_micros(end))
-        .withColumn("_sb", F.floor(F.col("_s") / width).cast("long"))
     )
     extra = [c for c in periods.columns if c not in (key, row_id, start, end)]
-    # Each period covers the buckets from its start to the bucket holding its last instant.
-    spans = base.filter(F.col("_e") > F.col("_s")).withColumn(
-        "_b",
-        F.explode(F.sequence(F.col("_sb"), F.floor((F.col("_e") - 1) / width).cast("long"))),
+    levels = max(1, -(-_LONGEST_DAYS // bucket_days)).bit_length() + 1
+    widths = F.array(*[F.lit(width << level) for level in range(levels)])
+    length = F.col("_e") - F.col("_s")
+    spans = (
+        base.filter(length > 0)
+        .withColumn("_w", F.element_at(F.filter(widths, lambda w: w >= length), 1))
+        .withColumn("_b", F.explode(F.sequence(F.floor(F.col("_s") / F.col("_w")), F.floor((F.col("_e") - 1) / F.col("_w")))))
     )
+    starts = base.withColumn("_w", F.explode(widths)).withColumn("_b", F.floor(F.col("_s") / F.col("_w")))
     x = spans.select(
-        F.col(key).alias("_k"), F.col("_b"), F.col(row_id).alias("_xid"),
+        F.col(key).alias("_k"), "_w", "_b", F.col(row_id).alias("_xid"),
         F.col("_s").alias("_xs"), F.col("_e").alias("_xe"),
         *[F.col(c).alias(f"_x_{c}") for c in extra],
     )
-    y = base.select(
-        F.col(key).alias("_k"), F.col("_sb").alias("_b"), F.col(row_id).alias("_yid"),
+    y = starts.select(
+        F.col(key).alias("_k"), "_w", "_b", F.col(row_id).alias("_yid"),
         F.col("_s").alias("_ys"), F.col("_e").alias("_ye"),
         *[F.col(c).alias(f"_y_{c}") for c in extra],
     )
-    cand = x.join(y, ["_k", "_b"], "inner").filter(
+    cand = x.join(y, ["_k", "_w", "_b"], "inner").filter(
         (F.col("_xid") != F.col("_yid"))
         & (F.col("_ys") >= F.col("_xs"))
         & (F.col("_ys") < F.col("_xe"))

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import days_open, hours_between, month_start, week_start
-from forgelens.operators import bridge, first_per_key, top_per_key
+from forgelens.operators import bridge, first_per_key, top_per_key, with_profile
 from forgelens.plans.commits import ALL_BRANCHES, commit_document_columns, commits
-from forgelens.plans.reviews import event_documents, review_document_columns
+from forgelens.plans.reviews import (
+    event_documents,
+    retrieval_time_value,
+    review_document_columns,
+    review_events,
+    reviews,
+)
 from forgelens.sources import Sources
 
 
@@ -235,15 +241,41 @@ def contributor_retention(src: Sources, docs: DataFrame | None = None, months: i
     return counted.withColumn("retention", F.col("retained") / F.col("authors"))
 
 
-def review_load_by_reviewer(src: Sources, events: DataFrame | None = None) -> DataFrame:
-    """Open reviews each person has cast a code-review vote on, at the retrieval time."""
-    e = events if events is not None else event_documents(src)
-    votes = e.filter((F.col("field") == "Code-Review") & (F.col("status") == "NEW"))
-    return votes.groupBy("uuid").agg(
-        F.max("name").alias("name"),
+def review_load_by_reviewer(src: Sources) -> DataFrame:
+    """Open reviews each person has cast a code-review vote on, at the retrieval time.
+
+    A vote counts whatever else is missing about it: its old value, the reviewer's name
+    or the review's branch. Repeated deliveries are one vote, and a voter bridged to two
+    identities votes under the lower one.
+    """
+    votes = first_per_key(review_events(src).filter(F.col("field") == "Code-Review"), ["id"], [F.col("uuid").asc()])
+    open_reviews = reviews(src).filter(F.col("status") == "NEW").select("review")
+    load = votes.join(open_reviews, "review", "left_semi").groupBy("uuid").agg(
         F.count_distinct("review").cast("long").alias("open_reviews"),
         F.count(F.lit(1)).cast("long").alias("votes"),
     )
+    return with_profile(load, src).select("uuid", "name", "open_reviews", "votes")
+
+
+def repository_activity_decay(src: Sources, docs: DataFrame | None = None, days: int = 90) -> DataFrame:
+    """Per repository, the month of its last commit and its commits in the ``days`` days
+    before the retrieval time, to spot repositories going quiet.
+
+    Commits dated after the retrieval time do not count. Without a retrieval time all
+    commits count for the month, and the recent commits are NULL.
+    """
+    retrieved = retrieval_time_value(src)
+    dated = _docs(src, docs, ["repo_id", "author_date"]).filter(F.col("repo_id").isNotNull()).withColumn("now", retrieved)
+    active = dated.filter(F.col("now").isNull() | (F.col("author_date") <= F.col("now"))).groupBy("repo_id").agg(
+        month_start(F.max("author_date")).alias("last_month"),
+        F.count(F.when(F.col("author_date") >= F.timestamp_add("DAY", F.lit(-days), F.col("now")), 1)).alias("recent"),
+    )
+    repos = src.repositories().select(F.col("id").alias("repo_id"), F.col("name").alias("repo_name"))
+    known = repos.join(active, "repo_id", "full").withColumn("now", retrieved)
+    return known.select(
+        "repo_id", "repo_name", "last_month",
+        F.when(F.col("now").isNotNull(), F.coalesce("recent", F.lit(0))).cast("long").alias("recent_commits"),
+    )
 
 
 def time_to_merge_by_patchsets(src: Sources, docs: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Report files of one community: five commit files and one review file.
 
-Every file is a folder of names/values shards (:mod:`forgelens.sinks.report`) in
+Every file is one names/values object in shards (:mod:`forgelens.sinks.report`) in
 the community's own report directory. The commit rows and the author ids feed
 two files each, so they are checkpointed once to the shared checkpoint folder and
 both files read the same rows.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
 from forgelens.runtime import ensure_checkpoint_dir
-from forgelens.sinks import read_names_values, write_names_values
+from forgelens.sinks import count_names_values, write_names_values
 from forgelens.sources import Sources
 
 SCM_FILES = ("scm-commits.json", "scm-messages.json", "scm-orgs.json", "scm-repos.json", "scm-persons.json")
@@ -56,7 +56,7 @@ def write_scr_report(src: Sources, folder: str, dashboard: str = R.DEFAULT_DASHB
 def report_row_counts(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     """``(file, rows)``: the number of value rows read back from each written file."""
     parts = [
-        read_names_values(spark, path).agg(F.count(F.lit(1)).alias("rows"))
+        count_names_values(spark, path)
         .select(F.lit(name).alias("file"), F.col("rows").cast("long"))
         for name, path in files.items()
     ]

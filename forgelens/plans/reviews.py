@@ -17,6 +17,7 @@ from forgelens.operators import (
     complete_rows,
     first_per_key,
     incomplete_rows,
+    profiles,
     registered_bridge,
     with_profile,
 )
@@ -178,7 +179,7 @@ def review_documents(src: Sources, dashboard: str = DEFAULT_DASHBOARD) -> DataFr
     )
     wide = (
         kept.join(timing, "id", "left")
-        .join(review_submitters(src), "uuid", "left")
+        .join(profiles(src), "uuid", "left")  # the kept uuid is that of a submitter
         .withColumn("dashboard", F.lit(dashboard))
     )
     return wide.select(*REVIEW_DOCUMENT_COLUMNS)
@@ -202,7 +203,7 @@ def review_document_columns(src: Sources, columns: list[str],
     if wanted & {"opened", "closed", "timeopen", "patchsets"}:
         wide = wide.join(_timing(change_summary(src), retrieval_time_value(src)), "id", "left")
     if wanted & {"name", "bot"}:
-        wide = wide.join(review_submitters(src), "uuid", "left")
+        wide = wide.join(profiles(src), "uuid", "left")
     return wide.withColumn("dashboard", F.lit(dashboard)).select(*columns)
 
 
@@ -233,7 +234,7 @@ def enriched_events(src: Sources, dashboard: str = DEFAULT_DASHBOARD,
         attrs = review_attributes(src)
     wide = (
         review_events(src)
-        .join(review_participants(src), "uuid", "left")
+        .join(profiles(src), "uuid", "left")  # whoever made an event is a participant
         .join(attrs, "review", "left")
         .withColumn("dashboard", F.lit(dashboard))
     )

@@ -11,7 +11,7 @@ from forgelens.sinks.index import (
     index_mapping,
     typed_documents,
 )
-from forgelens.sinks.report import read_names_values, restore_rows, write_names_values
+from forgelens.sinks.report import count_names_values, read_names_values, restore_rows, write_names_values
 
 __all__ = [
     "DEFAULT_BATCH_SIZE",
@@ -23,6 +23,7 @@ __all__ = [
     "index_mapping",
     "json_array",
     "json_object",
+    "count_names_values",
     "read_names_values",
     "restore_rows",
     "typed_documents",

@@ -1,72 +1,71 @@
 """Report files in the names/values form.
 
 A report file is one JSON object ``{"names": [column names], "values": [[row], ...]}``.
-One object cannot be split, so a report is written as a folder of shards: each
-Spark partition writes one complete, valid object holding its rows, and the
-shards are range-ordered when an order is asked for. No row passes through the
-driver, and a shard is only as large as a partition.
+It is written in parallel as a folder of shards, one row a line: the first shard opens
+the object and the last one closes it, so the shards joined in name order are one
+object. No row passes through the driver, and a small table is a single shard.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forgelens.runtime import ensure_checkpoint_dir
 from forgelens.sinks.encode import json_array
 
 
-def _shard_writer(names: Sequence[str]):
-    head = json.dumps({"names": list(names)}, ensure_ascii=False)[:-1] + ', "values": ['
-
-    def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        yield pd.DataFrame({"line": [head]})
-        for batch in batches:
-            values = batch["v"]
-            if values.empty:
-                continue
-            prefix = pd.Series([","] * len(values), index=values.index)
-            if first:
-                prefix.iloc[0] = ""
-                first = False
-            yield pd.DataFrame({"line": prefix + values})
-        yield pd.DataFrame({"line": ["]}"]})
-
-    return shard
+SHARD_ROWS = 500_000
 
 
 def write_names_values(df: DataFrame, path: str, dateformat: str = "utime",
                        order_by: Sequence[str | Column] | None = None,
-                       shards: int | None = None) -> str:
-    """Writes ``df`` as names/values shards under ``path`` (a new folder).
+                       shard_rows: int = SHARD_ROWS) -> str:
+    """Writes ``df`` as one names/values object under ``path`` (a new folder).
 
-    With ``order_by`` the rows are range-partitioned and sorted, so reading the
-    shards in name order gives the rows in that order.
+    With ``order_by`` the rows are in that order over all shards. A shard has about
+    ``shard_rows`` rows. The rows are checkpointed, so that where the object opens and
+    closes is decided on the same rows that are written.
     """
-    data = df
-    if order_by:
-        n = shards or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        data = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    elif shards:
-        data = df.repartition(shards)
-    encoded = data.select(json_array(df, dateformat).alias("v"))
-    lines = encoded.mapInPandas(_shard_writer(df.columns), "line string")
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by or []]
+    keys = [f"k{i}" for i in range(len(order))]
+    rows = df.select(json_array(df, dateformat).alias("v"), *(c.alias(k) for c, k in zip(order, keys))).checkpoint()
+    shards = max(1, -(-rows.count() // shard_rows))
+    dealt = rows.repartitionByRange(shards, *keys).sortWithinPartitions(*keys) if keys else rows.repartition(shards)
+    placed = dealt.select("v", F.monotonically_increasing_id().alias("at")).checkpoint()
+    first, last = placed.agg(F.min("at"), F.max("at")).first()
+    head = json.dumps({"names": list(df.columns)}, ensure_ascii=False)[:-1] + ', "values": ['
+    if first is None:
+        lines = spark.createDataFrame([(f"{head}\n]}}",)], "line string").coalesce(1)
+    else:
+        opening = F.when(F.col("at") == first, F.lit(f"{head}\n")).otherwise(F.lit(","))
+        closing = F.when(F.col("at") == last, F.lit("\n]}")).otherwise(F.lit(""))
+        lines = placed.select(F.concat(opening, "v", closing).alias("line"))
     lines.write.mode("errorifexists").text(path)
     return path
 
 
+def _value_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).filter(~F.col("value").startswith("{") & (F.col("value") != "]}"))
+
+
+def count_names_values(spark: SparkSession, path: str) -> DataFrame:
+    """One row, ``rows``: the number of value rows of a report, counted line by line."""
+    return _value_lines(spark, path).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def read_names_values(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a names/values report: ``names`` and one ``row`` of JSON values as text."""
-    raw = spark.read.text(path, wholetext=True)
-    parsed = raw.select(
-        F.from_json("value", "names array<string>, values array<array<string>>").alias("d")
-    )
-    return parsed.select(F.col("d.names").alias("names"), F.explode("d.values").alias("row"))
+    head = spark.read.text(path).filter(F.col("value").startswith("{")).first()[0]
+    names = F.array(*[F.lit(name).cast("string") for name in json.loads(f"{head}]}}")["names"]])
+    row = F.from_json(F.ltrim("value", F.lit(",")), "array<string>")
+    return _value_lines(spark, path).select(names.alias("names"), row.alias("row"))
 
 
 def restore_rows(rows: DataFrame, schema: T.StructType, dateformat: str = "utime") -> DataFrame:

@@ -9,6 +9,7 @@ column or a changed type fails the job instead of silently turning into NULLs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -20,6 +21,11 @@ from forgelens.schemas import SOURCE_SCHEMAS
 
 Loader = Callable[[SparkSession, str], DataFrame]
 
+# What databases say of an unknown table: SQL states, then messages.
+_UNKNOWN_TABLE = re.compile(
+    r"42S02|42P01|ORA-00942|no such table|invalid object name|(table|relation).*(doesn't exist|does not exist|not found)", re.I
+)
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it in an unreadable type."""
@@ -85,11 +91,21 @@ def jdbc_database(
 
     Large tables should be given a numeric ``partitioning`` column (usually the
     row id) so that each executor reads one range; filters and column lists are
-    pushed into the generated SQL by Spark.
+    pushed into the generated SQL by Spark. Times are read without a zone. A table
+    that the database does not know raises :class:`MissingTable`; other errors pass.
     """
     split = dict(partitioning or {})
+    properties = {"preferTimestampNTZ": "true", **properties}
 
     def load(spark: SparkSession, name: str) -> DataFrame:
+        try:
+            return read(spark, name)
+        except Exception as error:
+            if _UNKNOWN_TABLE.search(str(error)):
+                raise MissingTable(name) from error
+            raise
+
+    def read(spark: SparkSession, name: str) -> DataFrame:
         part = split.get(name)
         if part is None:
             return spark.read.jdbc(url, name, properties=properties)

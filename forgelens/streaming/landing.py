@@ -9,11 +9,9 @@ table's key, so looking up the rows of a few keys prunes to their buckets.
 
 from __future__ import annotations
 
-import os
 import threading
 import uuid
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +37,9 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    parsed = urlparse(path)
-    local = parsed.scheme in ("", "file")
-    if local and os.path.isfile(parsed.path):
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(file) and store.getFileStatus(file).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 

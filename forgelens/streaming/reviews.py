@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelens.functions import days_open, is_closing, is_opening, patchset_value
 from forgelens.plans import reviews as R
 from forgelens.schemas import CHANGES
-from forgelens.sinks import TableIndex, bulk_lines
+from forgelens.sinks import TableIndex, bulk_lines, json_object
 from forgelens.sources import Sources
 from forgelens.streaming.landing import LandedTable
 
@@ -51,7 +51,7 @@ def _state_lines(state: DataFrame, index: str) -> DataFrame:
         F.lit(STATE_TYPE).alias("doc_type"),
         key.alias("key"),
         F.lit(json.dumps({"index": {"_index": index}})).alias("action"),
-        F.to_json(F.struct("issue_id", "patchset", "opened", "closed"), {"ignoreNullFields": "false"}).alias("source"),
+        json_object(state.select("issue_id", "patchset", "opened", "closed"), "iso").alias("source"),
     )
 
 

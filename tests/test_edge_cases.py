@@ -218,7 +218,7 @@ def test_overlapping_pairs_match_brute_force(spark):
     for i in range(400):
         uuid = "hot" if i % 3 else rnd.choice(["a", "b", "c"])
         start = rnd.randint(0, 40 * 365)
-        length = rnd.randint(-30, 3 * 365)
+        length = rnd.choice([0, rnd.randint(-30, 3 * 365), 200 * 365])
         s = ts("1980-01-01") + timedelta(days=start)
         e = s + timedelta(days=length)
         if rnd.random() < 0.05:

@@ -20,6 +20,7 @@ from forgelens.sinks import (
     IndexRejected,
     TableIndex,
     bulk_lines,
+    count_names_values,
     read_names_values,
     restore_rows,
     write_names_values,
@@ -104,13 +105,24 @@ def test_report_round_trip(spark, tiny_dir, scratch, dateformat):
     for df in (C.commits_packed(src), R.review_documents(src)):
         path = write_names_values(df, f"{scratch}/{dateformat}-{len(os.listdir(scratch))}", dateformat,
                                   order_by=["id"])
-        for part in glob.glob(f"{path}/part-*"):
-            doc = json.load(open(part, encoding="utf-8"))
-            assert doc["names"] == df.columns
+        parts = sorted(glob.glob(f"{path}/part-*"))
+        doc = json.loads("".join(open(part, encoding="utf-8").read() for part in parts))
+        assert len(parts) == 1 and doc["names"] == df.columns and len(doc["values"]) == df.count()
         back = restore_rows(read_names_values(spark, path), df.schema, dateformat)
         assert normalise_rows(rows_of(back)) == normalise_rows(rows_of(df))
 
 
+@pytest.mark.parametrize("rows", [0, 1, 95])
+def test_report_shards_join_to_one_object(spark, scratch, rows):
+    df = spark.range(rows).select("id", F.concat(F.lit("]},{\n"), "id").alias("text")).repartition(5)
+    path = write_names_values(df, f"{scratch}/report", order_by=["id"], shard_rows=10)
+    parts = sorted(glob.glob(f"{path}/part-*"))
+    doc = json.loads("".join(open(part, encoding="utf-8").read() for part in parts))
+    assert doc == {"names": ["id", "text"], "values": [[i, "]},{\n" + str(i)] for i in range(rows)]}
+    assert len(parts) <= max(1, -(-rows // 10)) and (rows < 20 or len(parts) > 1)
+    assert count_names_values(spark, path).first()[0] == rows
+
+
 def test_report_dates_are_epoch_seconds_of_the_wall_time(spark, scratch):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
