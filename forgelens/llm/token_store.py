@@ -47,24 +47,30 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often
     last[doc_start[1:] - 1] = True
     last = last[:-1]
     left, right, count = [], [], 0
-    for _ in range(rounds):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        inside = ~last[:-1]
-        ordered = np.sort(pairs[inside])
+    newest = 0
+    for turn in range(rounds):
+        # Only pairs with a symbol of the last round can have become frequent; those that had to wait go second.
+        fresh = symbols >= (newest if turn > 1 else 0)
+        at = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~last[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        ordered = np.sort(pairs)
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]) if len(ordered) else np.zeros(1, int)
         frequent = ordered[edges[:-1][np.diff(edges) >= often]]
         if not len(frequent):
             break
-        # Two frequent pairs in one slot: the later one waits for the next round.
+        # Two frequent pairs in one slot: the earlier one waits.
         table, number = np.full(1 << SLOT_BITS, ~np.uint64(0)), np.zeros(1 << SLOT_BITS, np.uint32)
         table[_slots(frequent)] = frequent
         frequent = frequent[table[_slots(frequent)] == frequent]
-        number[_slots(frequent)] = base + count + np.arange(len(frequent), dtype=np.uint32)
+        newest = base + count
+        number[_slots(frequent)] = newest + np.arange(len(frequent), dtype=np.uint32)
         slots = _slots(pairs)
-        hit = np.flatnonzero((table[slots] == pairs) & inside)
+        found = np.flatnonzero(table[slots] == pairs)
+        hit = at[found]
         run = np.maximum.accumulate(np.where(np.r_[True, np.diff(hit) != 1], np.arange(len(hit)), 0))
-        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
-        symbols[hit] = number[slots[hit]]
+        taken = (np.arange(len(hit)) - run) % 2 == 0
+        hit, found = hit[taken], found[taken]
+        symbols[hit] = number[slots[found]]
         last[hit] |= last[hit + 1]
         stay = np.ones(len(symbols), bool)
         stay[hit + 1] = False
@@ -83,7 +89,7 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often
 
 
 def expand(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The token ids that a stretch of symbols stands for."""
+    """The token ids that a stretch of symbols stands for, level by level."""
     while (rule := symbols >= base).any():
         at = np.arange(len(symbols)) + np.cumsum(rule) - rule
         out = np.empty(len(symbols) + int(rule.sum()), symbols.dtype)
@@ -94,6 +100,23 @@ def expand(symbols: np.ndarray, base: int, left: np.ndarray, right: np.ndarray)
     return symbols
 
 
+def expand_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a block, and where each symbol's ids start. Every rule is expanded once and then copied."""
+    symbols, base, length = (np.asarray(block[n]) for n in ("symbols", "base", "length"))
+    rules = expand(np.arange(base, base + len(length), dtype=symbols.dtype), int(base), block["left"], block["right"])
+    rule = np.flatnonzero(symbols >= base)
+    inner = symbols[rule] - base
+    many = np.ones(len(symbols), np.int64)
+    many[rule] = length[inner]
+    starts = np.r_[0, np.cumsum(many)]
+    ids = np.repeat(symbols, many)
+    size = many[rule]
+    step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    first = np.cumsum(length, dtype=np.int64) - length
+    ids[np.repeat(starts[rule], size) + step] = rules[np.repeat(first[inner], size) + step]
+    return ids, starts
+
+
 def read_tokens(block: dict, document: int, start: int = 0, stop: int | None = None) -> np.ndarray:
     """Ids ``start`` to ``stop`` of one document of a block, without expanding the rest of it."""
     base, left, right = block["base"], np.asarray(block["left"]), np.asarray(block["right"])
@@ -159,12 +182,9 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in range(len(batch)):
                 block = {n: batch[n][row].values.to_numpy() for n in ("doc_start", "symbols", "left", "right", "length")}
-                base, doc_ids = batch["base"][row].as_py(), batch["doc_id"][row].values
-                symbols = block["symbols"]
-                sizes = np.ones(len(symbols), np.int64)
-                sizes[symbols >= base] = block["length"][symbols[symbols >= base] - base]
-                edges = np.r_[0, np.cumsum(sizes)][np.r_[block["doc_start"], len(symbols)]]
-                ids = expand(symbols, base, block["left"], block["right"]).astype("<u4")
+                block["base"], doc_ids = batch["base"][row].as_py(), batch["doc_id"][row].values
+                ids, starts = expand_block(block)
+                ids, edges = ids.astype("<u4"), starts[np.r_[block["doc_start"], len(block["symbols"])]]
                 crc = [zlib.crc32(ids[a:b]) for a, b in zip(edges, edges[1:])]
                 at = pa.array(np.full(len(doc_ids), batch["block"][row].as_py()))
                 yield pa.RecordBatch.from_arrays(

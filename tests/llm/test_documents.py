@@ -20,7 +20,7 @@ from forgelens.llm.mixing import mix, mixed_copies, pivot, units_of
 from forgelens.llm.packing import pack, packed_sequences
 from forgelens.llm.quality import good_documents, quality_scores
 from forgelens.llm.simhash import close_fingerprints, drop_near_copies, nearby_codewords, simhash_groups
-from forgelens.llm.token_store import compress, expand, read_tokens, stored_documents, write_token_store
+from forgelens.llm.token_store import compress, expand, expand_block, read_tokens, stored_documents, write_token_store
 from forgelens.llm.tokens import encoder, tokenizer_path
 from forgelens.llm.toxicity import toxicity_scores
 
@@ -215,6 +215,8 @@ def test_repair_round_trip_and_random_access():
     block = compress(ids, starts)
     assert len(block["symbols"]) < len(ids) / 2
     assert (expand(block["symbols"], block["base"], block["left"], block["right"]) == ids).all()
+    again, edges = expand_block(block)
+    assert (again == ids).all() and edges[block["doc_start"]].tolist() == starts[:-1].tolist()
     for doc in (0, 1, 2, 50, 201):
         own = ids[starts[doc] : starts[doc + 1]]
         assert (read_tokens(block, doc) == own).all()
