@@ -17,8 +17,9 @@ import pyarrow as pa
 from forgelens.llm.rows import utf8
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SLOTS = 1 << 21
-POOL = 1 << 23
+SLOT_BITS = 22
+SLOTS = 1 << SLOT_BITS
+POOL = 1 << 24
 STRETCH = 1 << 20
 SPACE, WORD, MARK = 1, 2, 4
 
@@ -53,9 +54,10 @@ class Encoder:
 
     def _forget(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
-        self.start = np.zeros(SLOTS, np.int64)
-        self.length = np.zeros(SLOTS, np.int64)
-        self.pool = np.empty(POOL, np.uint32)
+        self.start = np.zeros(SLOTS, np.int32)
+        self.length = np.zeros(SLOTS, np.int32)
+        small = self.tokenizer.get_vocab_size() <= 1 << 16
+        self.pool = np.empty(POOL, np.uint16 if small else np.uint32)
         self.used = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +101,7 @@ class Encoder:
         hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         if self.used + STRETCH > POOL:
             self._forget()
-        slot = (hashes >> np.uint64(43)).astype(np.int64)
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
         at, many = self.start[slot], self.length[slot]
         new = np.flatnonzero(self.keys[slot] != hashes)
         if len(new):
@@ -115,7 +117,7 @@ class Encoder:
                 table[slot[first]] = values
             at[new], many[new] = where[again], length[again]
         before = np.r_[0, np.cumsum(many)]
-        ids = self.pool[np.repeat(at - before[:-1], many) + np.arange(before[-1])]
+        ids = self.pool[np.repeat(at - before[:-1], many) + np.arange(before[-1])].astype(np.uint32)
         return ids, np.diff(before[np.searchsorted(edges, cuts)])
 
 
