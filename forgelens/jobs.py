@@ -110,8 +110,9 @@ def commit_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def commit_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wide commit documents of the default community."""
-    return C.commit_documents(_src(spark, source_dir))
+    """Wide commit documents of the default community, loaded into its index with the repositories."""
+    run = new_run_dir(spark, "commit_documents")
+    return D.publish_commits(_src(spark, source_dir), TableIndex(spark, f"{run}/index"))
 
 
 # Reviews.
@@ -168,13 +169,15 @@ def review_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Wide review documents of the default community."""
-    return R.review_documents(_src(spark, source_dir))
+    """Wide review documents of the default community, loaded into its index and written as a report."""
+    run = new_run_dir(spark, "review_documents")
+    return D.publish_reviews(_src(spark, source_dir), TableIndex(spark, f"{run}/index"), f"{run}/reports")
 
 
 def event_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Complete review event documents."""
-    return R.event_documents(_src(spark, source_dir))
+    """Complete review event documents, loaded into the index; incomplete events are kept beside it."""
+    run = new_run_dir(spark, "event_documents")
+    return D.publish_events(_src(spark, source_dir), TableIndex(spark, f"{run}/index"), f"{run}/incomplete_events")
 
 
 def incomplete_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from forgelens.operators.identity import (
     bridge,
     enrollment_candidates,
     in_period,
+    profiled_bridge,
     profiles,
     registered,
     registered_bridge,
@@ -35,6 +36,7 @@ __all__ = [
     "incomplete_rows",
     "lost_keys",
     "overlapping_pairs",
+    "profiled_bridge",
     "profiles",
     "registered",
     "registered_bridge",

@@ -34,6 +34,11 @@ def registered_bridge(src: Sources, source: str) -> DataFrame:
     return bridge(src, source).join(registered(src), "uuid", "left_semi")
 
 
+def profiled_bridge(src: Sources, source: str) -> DataFrame:
+    """:func:`registered_bridge` with the profile: ``(people_id, uuid, name, bot)``."""
+    return bridge(src, source).join(profiles(src), "uuid", "inner")
+
+
 def profiles(src: Sources) -> DataFrame:
     """``(uuid, name, bot)`` of every registered identity; name and bot may be NULL."""
     return src.identities().select("uuid", "name", F.col("is_bot").alias("bot"))

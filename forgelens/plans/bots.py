@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators import bridge
+from forgelens.runtime import ensure_checkpoint_dir
 from forgelens.sources import Sources
 
 FEATURES = [
@@ -35,16 +36,20 @@ def identity_features(src: Sources) -> DataFrame:
     scm = bridge(src, "scm").distinct().withColumnRenamed("people_id", "author_id")
     scr = bridge(src, "scr").distinct()
 
-    commits = src.scmlog().select("author_id", "repository_id", "author_date", "message").join(scm, "author_id")
+    # Messages can be long: only what the features need of them goes through the join.
     subject = F.lower(F.split(F.ltrim(F.coalesce(F.col("message"), F.lit(""))), r"\s+").getItem(0))
-    by_subject = commits.groupBy("uuid", subject.alias("w")).agg(F.count(F.lit(1)).alias("n"))
+    commits = src.scmlog().select(
+        "author_id", "repository_id", F.hour("author_date").alias("hour"), F.length("message").alias("length"),
+        F.when(F.col("message").contains("\n"), 1.0).otherwise(0.0).alias("multiline"), F.xxhash64(subject).alias("w"),
+    ).join(scm, "author_id")
+    by_subject = commits.groupBy("uuid", "w").agg(F.count(F.lit(1)).alias("n"))
     top_subject = by_subject.groupBy("uuid").agg(F.max("n").alias("_top"), F.sum("n").alias("_all"))
     commit_stats = commits.groupBy("uuid").agg(
         F.log1p(F.count(F.lit(1))).alias("log_commits"),
         F.count_distinct("repository_id").alias("repos"),
-        F.avg(F.length("message")).alias("mean_message_length"),
-        F.avg(F.when(F.col("message").contains("\n"), 1.0).otherwise(0.0)).alias("multiline_share"),
-        F.count_distinct(F.hour("author_date")).alias("active_hours"),
+        F.avg("length").alias("mean_message_length"),
+        F.avg("multiline").alias("multiline_share"),
+        F.count_distinct("hour").alias("active_hours"),
     ).join(
         top_subject.select("uuid", (F.col("_top") / F.col("_all")).alias("top_subject_share")), "uuid", "left"
     )
@@ -101,6 +106,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def bot_account_classifier(src: Sources) -> DataFrame:
     """Predicted bot flag of every identity whose flag is unknown."""
-    features = identity_features(src)
+    ensure_checkpoint_dir(src.spark)
+    features = identity_features(src).checkpoint()  # read by the class shares, the fit and the scoring
     model = fit_bot_model(features)
     return score(model, features.filter(F.col("label").isNull()))

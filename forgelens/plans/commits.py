@@ -25,6 +25,7 @@ from forgelens.operators import (
     fill_defaults,
     first_per_key,
     in_period,
+    profiled_bridge,
     profiles,
     registered_bridge,
 )
@@ -72,8 +73,10 @@ def _branch_of_commits(src: Sources, scope: Scope) -> DataFrame:
 
 def _affiliation_candidates(log: DataFrame, src: Sources) -> DataFrame:
     """Commit rows paired with each registered bridge row of the author and each
-    enrollment of that uuid, kept when the enrollment covers the commit date."""
-    people = registered_bridge(src, "scm").withColumnRenamed("people_id", "author_id")
+    enrollment of that uuid, kept when the enrollment covers the commit date.
+
+    The author's profile comes along, so identities are read once."""
+    people = profiled_bridge(src, "scm").withColumnsRenamed({"people_id": "author_id", "name": "author_name"})
     paired = log.join(people, "author_id", "inner")
     return enrollment_candidates(paired, src).filter(in_period("date"))
 
@@ -102,6 +105,11 @@ def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_D
     enrollment start (NULL last), the lowest organisation id, the branch
     ``master`` before others, the branch name and the uuid.
     """
+    return profiled_commits(src, scope, dashboard).drop("bot")
+
+
+def profiled_commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_DASHBOARD) -> DataFrame:
+    """:func:`commits` with the bot flag of the author."""
     # Messages can be many kilobytes; only their first characters are reported,
     # so they are cut before the rows travel through any shuffle.
     log = _commit_log(src, scope).select(
@@ -117,9 +125,7 @@ def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_D
          (F.col("branch_name") != F.lit("master")).asc(), F.col("branch_name").asc(),
          F.col("uuid").asc()],
     )
-    names = src.identities().select("uuid", F.col("name").alias("author_name"))
-    enriched = _with_org_names(picked, src).join(names, "uuid", "left")
-    return enriched.select(
+    return _with_org_names(picked, src).select(
         F.col("id"),
         F.col("author_date").alias("date"),
         F.col("date").alias("commit_date"),
@@ -137,6 +143,7 @@ def commits(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str = DEFAULT_D
         F.col("branch_name"),
         F.col("author_name"),
         F.lit(dashboard).alias("dashboard"),
+        F.col("bot"),
     )
 
 
@@ -300,16 +307,15 @@ def commit_documents(src: Sources, scope: Scope = MASTER_ONLY, dashboard: str =
 
     Line counts join on the commit id, so they are NULL when the line dataset kept
     another copy of the hash. The bot flag is the author's profile flag: every
-    author of a commit row is an author of the scope.
+    author of a commit row is an author of the scope. ``commit_rows`` are those of
+    :func:`profiled_commits`.
     """
-    c = commit_rows if commit_rows is not None else commits(src, scope, dashboard)
+    c = commit_rows if commit_rows is not None else profiled_commits(src, scope, dashboard)
     lines = commit_lines(src, scope)
     repos = repository_dimension(src)
-    bots = src.identities().select(F.col("uuid").alias("author_uuid"), F.col("is_bot").alias("bot"))
     wide = (
         c.join(lines, "id", "left")
         .join(repos, "repo_id", "left")
-        .join(bots, "author_uuid", "left")
         .withColumnRenamed("date", "author_date")
     )
     return wide.select(*COMMIT_DOCUMENT_COLUMNS)
@@ -323,13 +329,10 @@ def commit_document_columns(src: Sources, columns: list[str], scope: Scope = MAS
     repository per id, one identity per uuid), so leaving a join out never changes
     the rows; it only spares the shuffle.
     """
-    wide = commits(src, scope, dashboard).withColumnRenamed("date", "author_date")
+    wide = profiled_commits(src, scope, dashboard).withColumnRenamed("date", "author_date")
     wanted = set(columns)
     if wanted & {"added", "removed"}:
         wide = wide.join(commit_lines(src, scope), "id", "left")
     if wanted & {"repo_name", "project_id", "project_name"}:
         wide = wide.join(repository_dimension(src), "repo_id", "left")
-    if "bot" in wanted:
-        bots = src.identities().select(F.col("uuid").alias("author_uuid"), F.col("is_bot").alias("bot"))
-        wide = wide.join(bots, "author_uuid", "left")
     return wide.select(*columns)

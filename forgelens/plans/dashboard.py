@@ -10,12 +10,15 @@ Branch and date scope apply to the commit half only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions import index_name
+from forgelens.operators import incomplete_rows
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
 from forgelens.plans.reports import report_row_counts, write_scm_report, write_scr_report
@@ -36,6 +39,14 @@ class Community:
     sources: Sources
 
 
+class CommunitiesFailed(RuntimeError):
+    """Some communities of a run failed; ``failures`` has the error of each by name."""
+
+    def __init__(self, failures: dict[str, BaseException]):
+        super().__init__("; ".join(f"{name}: {error}" for name, error in failures.items()))
+        self.failures = failures
+
+
 def scm_lines(src: Sources, dashboard: str, scope: C.Scope,
               commit_docs: DataFrame | None = None) -> DataFrame:
     """Bulk lines of the commit and repository documents of one community."""
@@ -58,24 +69,44 @@ def scr_lines(src: Sources, dashboard: str, review_docs: DataFrame | None = None
 def document_lines(src: Sources, dashboard: str = C.DEFAULT_DASHBOARD,
                    scope: C.Scope = C.MASTER_ONLY) -> DataFrame:
     """Bulk lines of all four document types of one community."""
-    return scm_lines(src, dashboard, scope).unionByName(scr_lines(src, dashboard))
+    ensure_checkpoint_dir(src.spark)
+    # The review documents are lines themselves and enrich the events: built once.
+    reviews = R.review_documents(src, dashboard).checkpoint()
+    return scm_lines(src, dashboard, scope).unionByName(scr_lines(src, dashboard, reviews))
 
 
-def _loaded_counts(sink, written: Sequence, lines: Sequence[DataFrame], dashboard: str) -> DataFrame:
-    """Distinct keys per document type of this run's loads.
+def publish_commits(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
+                    scope: C.Scope = C.MASTER_ONLY) -> DataFrame:
+    """Loads the commit and repository documents; returns the commit documents."""
+    ensure_checkpoint_dir(src.spark)
+    index = index_name(dashboard, "scm")
+    docs = C.commit_documents(src, scope, dashboard).checkpoint()
+    sink.declare(index, SCM_TYPES)
+    sink.load(index, scm_lines(src, dashboard, scope, docs))
+    return docs
 
-    A :class:`TableIndex` reads back only the generations this run wrote; other
-    sinks count the loaded lines again.
-    """
-    if isinstance(sink, TableIndex):
-        parts = [sink.loaded(generation) for generation in written]
-    else:
-        parts = [df.select("doc_type", "key") for df in lines]
-    allrows = parts[0].select("doc_type", "key")
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p.select("doc_type", "key"))
-    counted = allrows.groupBy("doc_type").agg(F.count_distinct("key").alias("documents"))
-    return counted.select(F.lit(dashboard).alias("dashboard"), "doc_type", F.col("documents").cast("long"))
+
+def publish_reviews(src: Sources, sink, report_dir: str, dashboard: str = C.DEFAULT_DASHBOARD) -> DataFrame:
+    """Loads the review documents and writes their report file; returns the documents."""
+    ensure_checkpoint_dir(src.spark)
+    index = index_name(dashboard, "scr")
+    docs = R.review_documents(src, dashboard).checkpoint()
+    sink.declare(index, ["review"])
+    sink.load(index, bulk_lines(docs, index, "review", "id"))
+    write_scr_report(src, f"{report_dir}/{dashboard}", dashboard, review_docs=docs)
+    return docs
+
+
+def publish_events(src: Sources, sink, incomplete_path: str, dashboard: str = C.DEFAULT_DASHBOARD) -> DataFrame:
+    """Loads the event documents and records the incomplete events; returns the documents."""
+    ensure_checkpoint_dir(src.spark)
+    index = index_name(dashboard, "scr")
+    enriched = R.enriched_events(src, dashboard).checkpoint()
+    incomplete_rows(enriched, R.EVENT_DOCUMENT_COLUMNS).write.parquet(incomplete_path)
+    docs = R.complete_events(enriched)
+    sink.declare(index, ["event"])
+    sink.load(index, bulk_lines(docs, index, "event", "id"))
+    return docs
 
 
 def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
@@ -87,60 +118,65 @@ def load_dashboard(src: Sources, sink, dashboard: str = C.DEFAULT_DASHBOARD,
     ``sink`` is a :class:`forgelens.sinks.TableIndex`, a
     :class:`forgelens.sinks.BulkIndexWriter`, or None to write report files only.
     ``scm`` and ``scr`` choose the commit half, the review half or both. With
-    ``replace`` each index is emptied (and its fields declared) once before
-    loading. With ``report_dir`` the report files go to ``<report_dir>/<dashboard>``.
+    ``replace`` each index is emptied once before loading. The fields of the document
+    types are declared in any case. With ``report_dir`` the report files go to ``<report_dir>/<dashboard>``.
     Branch and date scope never reach the review half.
     """
     if sink is None and report_dir is None:
         raise ValueError("give an index sink, a report directory or both")
     ensure_checkpoint_dir(src.spark)
     folder = f"{report_dir.rstrip('/')}/{dashboard}" if report_dir is not None else None
-    written, loaded = [], []
+    counts: list[DataFrame] = []
     files: dict[str, str] = {}
     if scm:
         index = index_name(dashboard, "scm")
         # Shared by the documents and the report files: materialised once.
-        commit_rows = C.commits(src, scope, dashboard).checkpoint()
+        commit_rows = C.profiled_commits(src, scope, dashboard).checkpoint()
         if sink is not None:
-            if replace:
-                sink.reset(index, SCM_TYPES)
+            (sink.reset if replace else sink.declare)(index, SCM_TYPES)
             lines = scm_lines(src, dashboard, scope, C.commit_documents(src, scope, dashboard, commit_rows))
-            written.append(sink.load(index, lines))
-            loaded.append(lines)
+            counts.append(sink.load(index, lines))
         if folder is not None:
             files.update(write_scm_report(src, folder, scope, dashboard, dateformat, commit_rows))
     if scr:
         index = index_name(dashboard, "scr")
         review_docs = R.review_documents(src, dashboard).checkpoint()
         if sink is not None:
-            if replace:
-                sink.reset(index, SCR_TYPES)
+            (sink.reset if replace else sink.declare)(index, SCR_TYPES)
             lines = scr_lines(src, dashboard, review_docs)
-            written.append(sink.load(index, lines))
-            loaded.append(lines)
+            counts.append(sink.load(index, lines))
         if folder is not None:
             files.update(write_scr_report(src, folder, dashboard, dateformat, review_docs))
     if sink is None:
         counted = report_row_counts(src.spark, files)
         return counted.select(F.lit(dashboard).alias("dashboard"), F.col("file").alias("doc_type"),
                               F.col("rows").alias("documents"))
-    return _loaded_counts(sink, written, loaded, dashboard)
+    return reduce(DataFrame.unionByName, counts).select(F.lit(dashboard).alias("dashboard"), "doc_type", "documents")
 
 
 def load_dashboards(communities: Sequence[Community], sink, names: Sequence[str] | None = None,
                     since: str | None = None, replace: bool = False,
-                    report_root: str | None = None, dateformat: str = "utime") -> DataFrame:
+                    report_root: str | None = None, dateformat: str = "utime",
+                    at_once: int = 4) -> DataFrame:
     """Runs :func:`load_dashboard` for many communities, always over all branches.
 
     Each community has its own indexes and report directory, so equal ids in two
-    communities never overwrite each other. Names not configured are skipped.
+    communities never overwrite each other. Names not configured are skipped. Up to
+    ``at_once`` communities share the cluster. If some fail, the others still finish;
+    then :class:`CommunitiesFailed` names those that did not.
     """
     by_name = {c.name: c for c in communities}
     chosen = [by_name[n] for n in names if n in by_name] if names is not None else list(communities)
     scope = C.Scope(all_branches=True, since=since)
-    results = [
-        load_dashboard(c.sources, sink, c.name, scope, replace, report_root, dateformat) for c in chosen
-    ]
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = {
+            c.name: pool.submit(load_dashboard, c.sources, sink, c.name, scope, replace, report_root, dateformat)
+            for c in chosen
+        }
+    failures = {name: run.exception() for name, run in runs.items() if run.exception()}
+    if failures:
+        raise CommunitiesFailed(failures)
+    results = [run.result() for run in runs.values()]
     if not results:
         spark = communities[0].sources.spark if communities else None
         if spark is None:

@@ -1,0 +1,93 @@
+"""The parts of a table that grows by one folder per load.
+
+Every load writes its own folder and then commits the whole list of parts that
+count. A load stopped before its commit never counts. When the last ``FOLD`` parts
+have the same level, they are rewritten as one part of the next level, so the list
+grows with the logarithm of the number of loads, and so does the number of times a
+row is rewritten. Folded folders stay in place for readers that still use them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import SparkSession
+
+FOLD = 8
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of rows: ``name`` below the table, its level and the newest load in it."""
+
+    name: str
+    level: int
+    load: int
+
+
+class PartLog:
+    """The committed lists of parts under ``<root>/_log``, one numbered file per commit."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._folder = f"{root.rstrip('/')}/_log"
+        self._fs = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known = 0
+
+    def _path(self, name: str):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}".rstrip("/"))
+
+    def _exists(self, number: int) -> bool:
+        return self._fs.exists(self._path(f"{number:08d}"))
+
+    def newest(self) -> int:
+        """The number of the newest commit, 0 before the first."""
+        step = 1
+        while self._exists(self._known + step):
+            step *= 2
+        low, high = self._known + step // 2, self._known + step
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._exists(middle) else (low, middle)
+        self._known = low
+        return low
+
+    def read(self) -> tuple[list[Part], dict]:
+        """The parts that count, oldest first, and the notes kept with them."""
+        number = self.newest()
+        if number == 0:
+            return [], {}
+        stream = self._fs.open(self._path(f"{number:08d}"))
+        try:
+            entry = json.loads(self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        return [Part(**p) for p in entry["parts"]], entry["notes"]
+
+    def commit(self, parts: list[Part], notes: dict) -> None:
+        """Makes ``parts`` the list that counts; fails if another writer was faster."""
+        number = self.newest() + 1
+        entry = json.dumps({"parts": [asdict(p) for p in parts], "notes": notes})
+        draft = self._path(f"draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft)
+        stream.write(entry.encode("utf-8"))
+        stream.close()
+        if self._exists(number) or not self._fs.rename(draft, self._path(f"{number:08d}")):
+            raise RuntimeError(f"{self._folder}: another writer committed number {number}")
+
+
+def folded(parts: list[Part], merge: Callable[[list[Part], int], str]) -> list[Part]:
+    """``parts`` with every full run of equal levels at the end merged into one part.
+
+    ``merge`` writes the rows of the given parts as one folder, for the given load,
+    and returns its name.
+    """
+    parts = list(parts)
+    while len(parts) >= FOLD and len({p.level for p in parts[-FOLD:]}) == 1:
+        run = parts[-FOLD:]
+        load = run[-1].load
+        parts[-FOLD:] = [Part(merge(run, load), run[-1].level + 1, load)]
+    return parts

@@ -46,33 +46,23 @@ class CommitDocumentsJob:
         self._lock = threading.Lock()
 
     def _rebuild(self, touched_revs: DataFrame) -> None:
-        copies = self.commits.rows_for(touched_revs).select(*SCMLOG.fieldNames())
-        actions = self.actions.rows_for(copies.select(F.col("id").alias("commit_id"))).select(
-            *ACTIONS.fieldNames()
-        )
+        copies = self.commits.rows_for(touched_revs)
+        actions = self.actions.rows_for(copies.select("id"))
         scoped = self.src.with_table("scmlog", copies).with_table("actions", actions)
         docs = C.commit_documents(scoped, self.scope, self.dashboard)
-        # Materialised once: the upsert and the list of superseded keys both read it.
-        lines = bulk_lines(docs, self.index, "commit", "id").checkpoint()
-        stale = (
-            copies.select(F.col("id").cast("string").alias("key")).distinct()
-            .join(lines.select("key"), "key", "left_anti")
-            .withColumn("doc_type", F.lit("commit"))
-        )
-        self.sink.upsert_into(self.index, lines, stale)
+        keys = copies.select(F.col("id").cast("string"))
+        self.sink.sync(self.index, "commit", keys, bulk_lines(docs, self.index, "commit", "id"))
 
     def process_commits(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
             self.commits.append(batch, batch_id)
-            self.commit_ids.append(batch.select("id", "rev"), batch_id)
-            self._rebuild(batch.select("rev").distinct())
+            self.commit_ids.append(batch, batch_id)
+            self._rebuild(batch.select("rev"))
 
     def process_actions(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
             self.actions.append(batch, batch_id)
-            ids = batch.select(F.col("commit_id").alias("id")).distinct()
-            known = self.commit_ids.rows_for(ids)
-            self._rebuild(known.select("rev").distinct())
+            self._rebuild(self.commit_ids.rows_for(batch.select("commit_id")).select("rev"))
 
     def start(self, commits: DataFrame, actions: DataFrame, checkpoint: str,
               available_now: bool = True) -> list[StreamingQuery]:

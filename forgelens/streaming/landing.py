@@ -1,25 +1,21 @@
 """Landing micro-batches of a stream into a bucketed Parquet table.
 
-Every micro-batch is appended under ``<root>/bucket=<b>/batch=<id>-<token>`` and
-then recorded in ``<root>/_log``. Reading takes one committed folder per batch
-id, so a batch replayed after a restart (same id, same rows) counts once and a
-batch stopped before its log entry never counts. The bucket is a hash of the
-table's key, so looking up the rows of a few keys prunes to their buckets.
+Every micro-batch is a part of its own (see :mod:`forgelens.sinks.parts`), cut into
+buckets by a hash of the table's key. Looking up the rows of a few keys reads only
+their buckets. A batch replayed after a restart counts once, and a batch stopped
+before its commit never counts.
 """
 
 from __future__ import annotations
 
-import threading
 import uuid
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelens.schemas import SOURCE_SCHEMAS
-
-_LOG_SCHEMA = "batch_id long, folder string"
+from forgelens.sinks.parts import Part, PartLog, folded
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -44,52 +40,62 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.parquet(path)
 
 
-@dataclass
 class LandedTable:
-    """An append-only table of landed stream rows, bucketed by ``key``."""
+    """An append-only table of landed stream rows, bucketed by ``key``.
+
+    Batch ids grow, as those of a streaming query do. The number of ``buckets``
+    belongs to the table: opening it with another number fails.
+    """
 
-    spark: SparkSession
-    root: str
-    schema: T.StructType
-    key: str
-    buckets: int = 64
-    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.log = PartLog(spark, self.root)
+
+    def _parts(self) -> tuple[list[Part], int]:
+        """The parts that count and the newest landed batch id (-1 before the first)."""
+        parts, notes = self.log.read()
+        if notes and notes["buckets"] != self.buckets:
+            raise ValueError(f"{self.root} has {notes['buckets']} buckets, not {self.buckets}")
+        return parts, notes.get("batch_id", -1)
+
+    def _write(self, rows: DataFrame, load: int) -> str:
+        name = f"part={load:08d}-{uuid.uuid4().hex[:8]}"
+        # Rows of a bucket meet in few files; a very large bucket is split again.
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}")
+        return name
+
+    def _read(self, parts: list[Part]) -> DataFrame:
+        columns = [*self.schema.fields, T.StructField("part", T.StringType()), T.StructField("bucket", T.IntegerType())]
+        if not parts:
+            return self.spark.createDataFrame([], T.StructType(columns)).drop("part")
+        paths = [f"{self.root}/{p.name}" for p in parts]
+        return self.spark.read.schema(T.StructType(columns)).option("basePath", self.root).parquet(*paths).drop("part")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        folder = f"{batch_id}-{uuid.uuid4().hex[:8]}"
-        out = rows.select(*self.schema.fieldNames()).withColumns(
-            {"bucket": bucket_of(F.col(self.key), self.buckets), "batch": F.lit(folder)}
-        )
-        out.write.mode("append").partitionBy("bucket", "batch").parquet(self.root)
-        entry = self.spark.createDataFrame([(batch_id, folder)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
-
-    def _committed(self) -> list[str]:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        first: dict[int, str] = {}
-        for r in sorted(log, key=lambda r: (r.batch_id, r.folder)):
-            first.setdefault(r.batch_id, r.folder)
-        return sorted(first.values())
+        """Lands one micro-batch; a batch that is already landed changes nothing."""
+        parts, landed = self._parts()
+        if batch_id <= landed:
+            return
+        load = self.log.newest() + 1
+        bucketed = rows.select(*self.schema.fieldNames(), bucket_of(F.col(self.key), self.buckets).alias("bucket"))
+        parts = folded([*parts, Part(self._write(bucketed, load), 0, load)],
+                       lambda run, newest: self._write(self._read(run), newest))
+        self.log.commit(parts, {"buckets": self.buckets, "batch_id": batch_id})
 
     def read(self) -> DataFrame:
-        """Every landed row, each committed batch once; columns as ``schema`` plus ``bucket``."""
-        folders = self._committed()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).withColumn("bucket", F.lit(0))
-        data = self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType()),
-                                               T.StructField("batch", T.StringType())])
-        ).option("basePath", self.root).parquet(self.root)
-        return data.filter(F.col("batch").isin(folders)).drop("batch")
+        """Every landed row, each batch once; columns as ``schema`` plus ``bucket``."""
+        return self._read(self._parts()[0])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Landed rows whose ``key`` is in the one-column frame ``keys``."""
-        wanted = keys.select(F.col(keys.columns[0]).alias(self.key)).distinct().withColumn(
-            "bucket", bucket_of(F.col(self.key), self.buckets)
-        )
-        return self.read().join(wanted, [self.key, "bucket"], "left_semi").drop("bucket")
+        """Landed rows whose ``key`` is in the one-column frame ``keys``.
+
+        Only the buckets of these keys are read; at most ``buckets`` numbers are collected.
+        """
+        wanted = keys.select(F.col(keys.columns[0]).alias(self.key)).distinct()
+        touched = wanted.select(bucket_of(F.col(self.key), self.buckets).alias("b")).distinct().collect()
+        near = self.read().filter(F.col("bucket").isin([r.b for r in touched])).drop("bucket")
+        return near.join(wanted, self.key, "left_semi").select(*self.schema.fieldNames())

@@ -116,17 +116,13 @@ class EventDocumentsJob:
             issues = self.src.issues().select(F.col("id").alias("issue_id"), "issue")
             touched_numbers = batch.select("issue_id").distinct().join(issues, "issue_id").select("issue").distinct()
             touched_issues = issues.join(touched_numbers, "issue", "left_semi").select("issue_id")
-            changes = self.landed.rows_for(touched_issues).select(*CHANGES.fieldNames())
+            changes = self.landed.rows_for(touched_issues)
             scoped = self.src.with_table("changes", changes).with_table(
                 "issues", self.src.issues().join(touched_numbers, "issue", "left_semi")
             )
             docs = R.event_documents(scoped, self.dashboard)
-            # Materialised once: the upsert and the list of stale keys both read it.
-            lines = bulk_lines(docs, self.index, "event", "id", typed=False).checkpoint()
-            stale = changes.select(F.col("id").cast("string").alias("key")).distinct().join(
-                lines.select("key"), "key", "left_anti"
-            ).withColumn("doc_type", F.lit("event"))
-            self.sink.upsert_into(self.index, lines, stale)
+            keys = changes.select(F.col("id").cast("string"))
+            self.sink.sync(self.index, "event", keys, bulk_lines(docs, self.index, "event", "id", typed=False))
 
     def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)

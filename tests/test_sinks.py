@@ -21,10 +21,12 @@ from forgelens.sinks import (
     TableIndex,
     bulk_lines,
     count_names_values,
+    index_mapping,
     read_names_values,
     restore_rows,
     write_names_values,
 )
+from forgelens.sinks.parts import FOLD, PartLog
 from forgelens.sources import SchemaMismatch, Sources
 from forgelens.testing import normalise_rows, rows_of
 
@@ -47,7 +49,8 @@ def test_bulk_writer_sends_fixed_size_batches(spark, scratch):
     docs = spark.createDataFrame([(i, f"r{i}", i, "p") for i in range(5)],
                                  "repo_id long, repo_name string, project_id long, project_name string")
     lines = bulk_lines(docs.coalesce(1), "x-scm", "repo", "repo_id")
-    BulkIndexWriter(recording_transport(scratch), batch_size=2).upsert(lines)
+    counts = BulkIndexWriter(recording_transport(scratch), batch_size=2).load("x-scm", lines).collect()
+    assert [tuple(r) for r in counts] == [("repo", 5)]
     sizes = sorted(
         open(p, "rb").read().decode().count("\n") // 2 for p in glob.glob(f"{scratch}/POST-_bulk-*")
     )
@@ -57,7 +60,7 @@ def test_bulk_writer_sends_fixed_size_batches(spark, scratch):
 def test_bulk_writer_fails_on_a_rejected_document(spark, scratch):
     docs = spark.createDataFrame([(1, "r", 1, "p")], "repo_id long, repo_name string, project_id long, project_name string")
     with pytest.raises(Exception) as err:
-        BulkIndexWriter(recording_transport(scratch, reject=True)).upsert(bulk_lines(docs, "x", "repo", "repo_id"))
+        BulkIndexWriter(recording_transport(scratch, reject=True)).load("x", bulk_lines(docs, "x", "repo", "repo_id"))
     assert "rejected" in str(err.value) or isinstance(err.value, IndexRejected)
 
 
@@ -155,13 +158,48 @@ def test_table_index_upserts_by_key_and_rerun_is_idempotent(spark, scratch):
     assert sink.read("a-scm").count() == 0
 
 
+def test_every_load_declares_each_document_type(spark, tiny_dir, scratch):
+    sent = BulkIndexWriter(recording_transport(scratch))
+    D.load_dashboard(Sources.at(spark, tiny_dir), sink=sent, dashboard="X", scr=False)
+    for doc_type in ("commit", "repo"):
+        [path] = glob.glob(f"{scratch}/PUT-x-scm__mapping_{doc_type}-*")
+        assert json.load(open(path)) == {doc_type: index_mapping(doc_type)}
+    kept = TableIndex(spark, scratch)
+    kept.declare("x-scr", ["review"])
+    kept.declare("x-scr", ["event"])
+    assert kept.mappings("x-scr") == {t: index_mapping(t) for t in ("review", "event")}
+
+
+def test_many_loads_stay_in_few_parts(spark, scratch):
+    sink = TableIndex(spark, scratch)
+    for n in range(2 * FOLD + 1):
+        key = spark.createDataFrame([(str(n % 5),)], "key string")
+        lines = _repo_lines(spark, "c-scm", [(n % 5, f"v{n}")] if n % 3 else [])
+        sink.sync("c-scm", "repo", key, lines)
+    parts, _ = PartLog(spark, f"{scratch}/c-scm").read()
+    assert [p.level for p in parts] == [1, 1, 0]
+    got = {r.key: json.loads(r.source)["repo_name"] for r in sink.read("c-scm").collect()}
+    last = {n % 5: n for n in range(2 * FOLD + 1)}
+    assert got == {str(k): f"v{n}" for k, n in last.items() if n % 3}
+
+
+def test_a_failing_community_is_named_and_the_others_finish(spark, tiny_dir, scratch):
+    sink = TableIndex(spark, scratch)
+    communities = [D.Community("Broken", Sources.at(spark, f"{scratch}/nothing")),
+                   D.Community("Fine", Sources.at(spark, tiny_dir))]
+    with pytest.raises(D.CommunitiesFailed) as err:
+        D.load_dashboards(communities, sink)
+    assert list(err.value.failures) == ["Broken"]
+    assert {r.doc_type for r in sink.read("fine-scm").select("doc_type").distinct().collect()} == {"commit", "repo"}
+
+
 def test_a_load_stopped_before_commit_is_ignored(spark, scratch):
     sink = TableIndex(spark, scratch)
     sink.load("b-scm", _repo_lines(spark, "b-scm", [(1, "one")]))
-    # A generation folder without a log entry, as left by a load that stopped halfway.
+    # A folder that no commit names, as left by a load that stopped halfway.
     _repo_lines(spark, "b-scm", [(1, "half")]).select(
         "doc_type", "key", F.lit(False).alias("deleted"), "source"
-    ).write.parquet(f"{scratch}/b-scm/gen-00000002-stopped")
+    ).write.parquet(f"{scratch}/b-scm/load=00000002-stopped")
     assert [json.loads(r.source)["repo_name"] for r in sink.read("b-scm").collect()] == ["one"]
     sink.load("b-scm", _repo_lines(spark, "b-scm", [(1, "uno")]))
     assert [json.loads(r.source)["repo_name"] for r in sink.read("b-scm").collect()] == ["uno"]
