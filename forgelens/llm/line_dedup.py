@@ -2,7 +2,8 @@
 
 Documents that may overlap are found through the lines they share. The two line
 lists are then aligned by patience diff, and the blocks they have in common are cut
-from the later document. "Earlier" means the smaller ``doc_id`` (NULL last), then the
+from the later document. Passages that the diff cannot align, because they stand in
+another order or more than once, are looked up by themselves. "Earlier" means the smaller ``doc_id`` (NULL last), then the
 smaller text hash.
 """
 
@@ -80,6 +81,44 @@ def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int)
     return cut
 
 
+def passages(words: np.ndarray, edges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs of lines with ``min_words``, from each line on and up to each line.
+
+    Texts lie one after another, parted at ``edges``. Any longer run is made up of such
+    runs (but for blank lines at its ends), and equal lines are always cut up in the same way.
+    """
+    total = np.r_[0, np.cumsum(words, dtype=np.int64)]
+    filled = np.flatnonzero(words)
+    text_end = np.repeat(edges[1:], np.diff(edges))
+    text_start = np.repeat(edges[:-1], np.diff(edges))
+    ends = np.searchsorted(total, total[filled] + max(min_words, 1))
+    inside = ends <= text_end[filled]
+    starts = np.searchsorted(total, total[filled + 1] - max(min_words, 1), "right") - 1
+    back = starts >= text_start[filled]
+    runs = np.unique(np.r_[np.c_[filled, ends][inside], np.c_[starts, filled + 1][back]], axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def common_lines(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
+    """Positions in ``b`` of all passages of ``min_words`` or more that ``a`` has too, wherever and however often."""
+    cut = set(common_blocks(a, b, words, min_words))
+    known = set(a)
+    if not any(n and line in known and j not in cut for j, (line, n) in enumerate(zip(b, words))):
+        return sorted(cut)
+
+    def runs(lines: list[int], sizes: list[int]):
+        return zip(*(x.tolist() for x in passages(np.array(sizes), np.array([0, len(lines)]), min_words)))
+
+    left = [(i, j) for i, j in runs(b, words) if known.issuperset(b[i:j]) and not cut.issuperset(range(i, j))]
+    if left:
+        size = dict(zip(b, words))  # a line that only ``a`` has ends a run
+        there = {tuple(a[i:j]) for i, j in runs(a, [size.get(line, max(min_words, 1)) for line in a])}
+        for i, j in left:
+            if tuple(b[i:j]) in there:
+                cut.update(range(i, j))
+    return sorted(cut)
+
+
 def _overlaps(lines: DataFrame, min_words: int) -> DataFrame:
     """Pairs (earlier, later) of documents whose shared lines hold ``min_words`` or more.
 
@@ -132,7 +171,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     def align(batches):
         for batch in batches:
             columns = [each_list(batch[c]) for c in ("before", "hashes", "words")]
-            cuts = [common_blocks(a, b, w, min_words) for a, b, w in zip(*columns)]
+            cuts = [common_lines(a, b, w, min_words) for a, b, w in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["later"], pa.array(cuts, pa.list_(pa.int32()))], ["doc", "cut"])
 
     def flags(batches):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forgelens.llm.language import predicted_languages
-from forgelens.llm.line_dedup import patience_matches, without_repeated_lines
+from forgelens.llm.line_dedup import common_lines, patience_matches, without_repeated_lines
 from forgelens.llm.mixing import mix, mixed_copies, pivot, units_of
 from forgelens.llm.packing import pack, packed_sequences
 from forgelens.llm.quality import good_documents, quality_scores
@@ -139,6 +139,32 @@ def test_patience_keeps_moved_blocks_apart():
     assert patience_matches([], [1]) == [] == patience_matches([1, 1], [2])
 
 
+def shared_lines(a, b, words, min_words):
+    """By brute force: positions in ``b`` of every run of lines with ``min_words`` that ``a`` has too."""
+    runs = {tuple(a[i:j]) for i in range(len(a)) for j in range(i + 1, len(a) + 1)}
+    found = [(i, j) for i in range(len(b)) for j in range(i + 1, len(b) + 1) if tuple(b[i:j]) in runs]
+    return sorted({k for i, j in found if sum(words[i:j]) >= min_words for k in range(i, j)})
+
+
+def test_common_lines_equal_brute_force():
+    draw = random.Random(8)
+    for _ in range(3000):
+        kinds = draw.choice([2, 4, 9])
+        a, b = ([draw.randrange(kinds) for _ in range(draw.randrange(12))] for _ in range(2))
+        words = [3 * line % 7 + 1 for line in b]
+        assert common_lines(a, b, words, 10) == shared_lines(a, b, words, 10), (a, b)
+
+
+def test_passages_that_stand_twice_are_cut(spark, documents):
+    twice, once, own = prose(80, 40), prose(81, 40), [prose(90 + i, 30) for i in range(16)]
+    rows = [(1, f"{own[0]}\n{twice}\n{own[1]}\n{twice}\n{once}\n{own[2]}")]
+    rows += [(i, f"{own[i]}\n{twice}\n{own[i + 1]}") for i in range(3, 9)]
+    rows += [(i, f"{own[i]}\n{once}\n{own[i + 1]}\n{once}\n{prose(i, 30)}") for i in range(10, 15)]
+    cut = {r.row.doc_id: r.text for r in without_repeated_lines(documents(rows)).collect()}
+    assert cut[1] == rows[0][1]
+    assert all(twice not in cut[i] and once not in cut[i] for i in cut if i > 1)
+
+
 def test_repeated_passages_stay_with_their_first_holder(spark, documents, odd_rows):
     passage, short, own = prose(50, 60), "All rights reserved.", [prose(60 + i, 30) for i in range(20)]
     rows = [(100 + i, f"{own[i]}\n{passage}\n{short}") for i in range(20)] + [(200, own[0]), (201, "a  b\n" + own[3] + " \nc")]
