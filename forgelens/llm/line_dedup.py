@@ -1,6 +1,6 @@
 """Removes passages that an earlier document already has, line by line.
 
-Documents that may overlap are found through the lines they share. The two line
+Each document is compared with the first holder of each of its passages. The two line
 lists are then aligned by patience diff, and the blocks they have in common are cut
 from the later document. Passages that the diff cannot align, because they stand in
 another order or more than once, are looked up by themselves. "Earlier" means the smaller ``doc_id`` (NULL last), then the
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.rows import attach, each_list, stored, text_hash
 
-RARE = 4
+BASE = 0x9E3779B97F4A7C15
 
 
 def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
@@ -119,30 +119,36 @@ def common_lines(a: list[int], b: list[int], words: list[int], min_words: int) -
     return sorted(cut)
 
 
-def _overlaps(lines: DataFrame, min_words: int) -> DataFrame:
-    """Pairs (earlier, later) of documents whose shared lines hold ``min_words`` or more.
-
-    Documents that share a rare line are paired with each other. A more frequent line
-    pairs each holder with its first one alone, so the pairs grow with the number of
-    lines however common one is, and every line that has an earlier holder leads there.
+def _with_passages(lines: DataFrame, min_words: int) -> DataFrame:
+    """Adds ``passages``: a hash of each of the text's :func:`passages`."""
+    def add(batches):
+        for batch in batches:
+            hashes, words = batch["hashes"], batch["words"]
+            edges = hashes.offsets.to_numpy().astype(np.int64)
+            values = hashes.values.to_numpy()[edges[0] : edges[-1]].view(np.uint64)
+            sizes = words.values.to_numpy()[words.offsets[0].as_py() : words.offsets[-1].as_py()]
+            edges = edges - edges[0]
+            starts, ends = passages(sizes, edges, min_words)
+            up, down = (np.cumprod(np.r_[1, np.full(len(values), r, np.uint64)].astype(np.uint64)) for r in (BASE, pow(BASE, -1, 1 << 64)))
+            total = np.r_[np.uint64(0), np.cumsum(values * up[:-1])]
+            found = ((total[ends] - total[starts]) * down[starts]).view(np.int64)
+            offsets = pa.array(np.searchsorted(starts, edges), pa.int32())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(found))], [*batch.schema.names, "passages"])
+
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields)
+    return lines.mapInArrow(add, f"{ddl}, passages array<long>")
+
+
+def _overlaps(lines: DataFrame) -> DataFrame:
+    """Pairs (earlier, later) of documents: each one with the first holder of each of its passages.
+
+    The pairs grow with the number of lines, however common a passage is.
     """
-    held = lines.select(
-        "doc", F.explode(F.array_distinct(F.arrays_zip("hashes", "words"))).alias("line")
-    ).filter("line.words > 0")
-    sharing = held.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).filter("n > 1")
-    shared = stored(held.join(sharing, "line"))
-    often = shared.filter((F.col("n") > RARE) & (F.col("doc") != F.col("first"))).select(
-        F.col("first").alias("earlier"), F.col("doc").alias("later"), "line.words"
-    )
-    rare = (
-        shared.filter(F.col("n") <= RARE)
-        .groupBy("line").agg(F.collect_set("doc").alias("docs"))
-        .select("line", "docs", F.explode("docs").alias("later"))
-        .select(F.explode(F.filter("docs", lambda d: d < F.col("later"))).alias("earlier"), "later", "line.words")
-    )
+    held = lines.select("doc", F.explode(F.array_distinct("passages")).alias("passage"))
+    sharing = held.groupBy("passage").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("earlier")).filter("n > 1")
     return (
-        often.unionByName(rare).groupBy("earlier", "later").agg(F.sum("words").alias("common"))
-        .filter(F.col("common") >= min_words).select("earlier", "later")
+        held.join(sharing, "passage").filter(F.col("doc") != F.col("earlier"))
+        .select("earlier", F.col("doc").alias("later")).distinct()
     )
 
 
@@ -156,16 +162,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """
     line = F.split(F.coalesce("text", F.lit("")), "\n")
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), text_hash().alias("text_hash"))
-    lines = stored(
+    lines = stored(_with_passages(
         docs.select(
             key.alias("doc"),
             F.transform(line, lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
             F.transform(line, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
-        ).dropDuplicates(["doc"])
-    )
-    pairs = _overlaps(lines, min_words)
+        ).dropDuplicates(["doc"]), min_words
+    ))
+    pairs = _overlaps(lines)
     early = lines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("before"))
-    late = lines.withColumnRenamed("doc", "later")
+    late = lines.select(F.col("doc").alias("later"), "hashes", "words")
     sides = pairs.join(early, "earlier").join(late, "later").select("later", "before", "hashes", "words")
 
     def align(batches):

@@ -165,6 +165,20 @@ def test_passages_that_stand_twice_are_cut(spark, documents):
     assert all(twice not in cut[i] and once not in cut[i] for i in cut if i > 1)
 
 
+def test_every_passage_leads_to_its_first_holder(spark, documents):
+    draw = random.Random(9)
+    # Lines of 1 to 12 words, most of them common to many texts, with blank ones between.
+    common = [prose(200 + i, 1 + i % 12) for i in range(30)]
+    texts = [[draw.choice(common) for _ in range(draw.randrange(1, 14))] for _ in range(150)]
+    texts += [["", *draw.choice(texts)[1:5], "", *draw.choice(texts)[:4]] for _ in range(50)]
+    found = {r.row.doc_id: r.removed for r in without_repeated_lines(documents([(i, "\n".join(t)) for i, t in enumerate(texts)])).collect()}
+    for i, text in enumerate(texts):
+        words = [len(line.split()) for line in text]
+        cut = {k for other in texts[:i] for k in shared_lines(other, text, words, 10) if words[k]}
+        blank = sum(not n for n in words)
+        assert len(cut) <= found[i] <= len(cut) + blank, i
+
+
 def test_repeated_passages_stay_with_their_first_holder(spark, documents, odd_rows):
     passage, short, own = prose(50, 60), "All rights reserved.", [prose(60 + i, 30) for i in range(20)]
     rows = [(100 + i, f"{own[i]}\n{passage}\n{short}") for i in range(20)] + [(200, own[0]), (201, "a  b\n" + own[3] + " \nc")]
