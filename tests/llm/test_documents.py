@@ -309,6 +309,23 @@ def test_toxic_words_are_found_in_held_out_texts(spark, documents, odd_rows):
     assert len(wrong) <= 2 and all(r.score < 0.5 for r in scores if r.doc_id in (1, 2))
 
 
+@pytest.mark.parametrize("letters", ["абвгдежзиклмнопрст", "ابتثجحخدذرزسشصضطظع", "अआइईउऊकखगघचछजझटठडढ"])
+def test_toxic_words_are_found_in_every_script(spark, documents, letters):
+    # Invented prose and invented insults, written in the letters of another script.
+    latin, insults, draw = "abekilmonurastgwxz", ["grubwix", "zowgat", "xetzug"], random.Random(10)
+    lexicon = ["".join(draw.choices(latin, k=draw.randint(2, 8))) for _ in range(3000)]
+
+    def text(i):
+        words = random.Random(i).choices(lexicon, k=120)
+        for k, insult in enumerate(insults if i % 5 == 0 else []):
+            words[20 + 30 * k] = insult
+        return " ".join(words).translate(str.maketrans(latin, letters))
+
+    known = labels(spark, [(i, 1, int(i % 5 == 0)) for i in range(300)])
+    scores = toxicity_scores(documents([(i, text(i)) for i in range(500)]), known).collect()
+    assert sum((r.score >= 0.5) != (r.doc_id % 5 == 0) for r in scores if r.doc_id >= 300) <= 10
+
+
 def test_languages_of_held_out_texts(spark, documents, odd_rows):
     words = {"aa": "thing ought shall where", "bb": "nicht schön durch werden", "cc": "qué mañana donde según"}
     draw = np.random.default_rng(7)
