@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from forgelens.llm.language import predicted_languages
 from forgelens.llm.line_dedup import without_repeated_lines
+from forgelens.llm.manifest import verified_documents
 from forgelens.llm.mixing import mixed_copies, units_of
 from forgelens.llm.packing import packed, token_pieces
 from forgelens.llm.quality import quality_scores
+from forgelens.llm.resampling import resampled
+from forgelens.llm.secret_scan import found_secrets
 from forgelens.llm.simhash import simhash_groups
 from forgelens.llm.token_store import stored_documents, write_token_store
 from forgelens.llm.tokens import tokenizer_path
@@ -104,3 +107,27 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks every document against a Merkle tree after half of them lost their line breaks."""
+    docs = table(spark, folder, "documents")
+    tampered = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    checked = verified_documents(docs, tampered)
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = found_secrets(table(spark, folder, "documents"))
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(of_kind("assign", "access", "hex")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return resampled(table(spark, folder, "documents"), table(spark, folder, "benchmark"), percent=10)
