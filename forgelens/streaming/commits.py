@@ -33,16 +33,15 @@ class CommitDocumentsJob:
     """Keeps one community's commit documents current in ``sink`` under ``index``."""
 
     def __init__(self, src: Sources, sink: TableIndex, index: str, state_dir: str,
-                 scope: C.Scope = C.MASTER_ONLY, dashboard: str = C.DEFAULT_DASHBOARD,
-                 buckets: int = 64):
+                 scope: C.Scope = C.MASTER_ONLY, dashboard: str = C.DEFAULT_DASHBOARD):
         self.src = src
         self.sink = sink
         self.index = index
         self.scope = scope
         self.dashboard = dashboard
-        self.commits = LandedTable(src.spark, f"{state_dir}/scmlog", SCMLOG, "rev", buckets)
-        self.commit_ids = LandedTable(src.spark, f"{state_dir}/commit_ids", _COMMIT_IDS, "id", buckets)
-        self.actions = LandedTable(src.spark, f"{state_dir}/actions", ACTIONS, "commit_id", buckets)
+        self.commits = LandedTable(src.spark, f"{state_dir}/scmlog", SCMLOG, "rev")
+        self.commit_ids = LandedTable(src.spark, f"{state_dir}/commit_ids", _COMMIT_IDS, "id")
+        self.actions = LandedTable(src.spark, f"{state_dir}/actions", ACTIONS, "commit_id")
         self._lock = threading.Lock()
 
     def _rebuild(self, touched_revs: DataFrame) -> None:
@@ -55,13 +54,13 @@ class CommitDocumentsJob:
 
     def process_commits(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
-            self.commits.append(batch, batch_id)
-            self.commit_ids.append(batch, batch_id)
+            self.commits.append(batch)
+            self.commit_ids.append(batch)
             self._rebuild(batch.select("rev"))
 
     def process_actions(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
-            self.actions.append(batch, batch_id)
+            self.actions.append(batch)
             self._rebuild(self.commit_ids.rows_for(batch.select("commit_id")).select("rev"))
 
     def start(self, commits: DataFrame, actions: DataFrame, checkpoint: str,

@@ -1,26 +1,25 @@
-"""Landing micro-batches of a stream into a bucketed Parquet table.
+"""Landing micro-batches of a stream in a Parquet table partitioned by a hash of its key.
 
-Every micro-batch is a part of its own (see :mod:`forgelens.sinks.parts`), cut into
-buckets by a hash of the table's key. Looking up the rows of a few keys reads only
-their buckets. A batch replayed after a restart counts once, and a batch stopped
-before its commit never counts.
+Looking up the rows of a few keys reads only their buckets. Equal rows count once, so a
+batch that is replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forgelens.schemas import SOURCE_SCHEMAS
-from forgelens.sinks.parts import Part, PartLog, folded
 
 
-def bucket_of(key: Column, buckets: int) -> Column:
+BUCKETS = 64
+
+
+def bucket_of(key: Column) -> Column:
     """The landing bucket of a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -41,61 +40,33 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
 
 
 class LandedTable:
-    """An append-only table of landed stream rows, bucketed by ``key``.
+    """An append-only table of landed stream rows under ``root``, bucketed by ``key``."""
 
-    Batch ids grow, as those of a streaming query do. The number of ``buckets``
-    belongs to the table: opening it with another number fails.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
-        self.buckets = buckets
-        self.log = PartLog(spark, self.root)
-
-    def _parts(self) -> tuple[list[Part], int]:
-        """The parts that count and the newest landed batch id (-1 before the first)."""
-        parts, notes = self.log.read()
-        if notes and notes["buckets"] != self.buckets:
-            raise ValueError(f"{self.root} has {notes['buckets']} buckets, not {self.buckets}")
-        return parts, notes.get("batch_id", -1)
-
-    def _write(self, rows: DataFrame, load: int) -> str:
-        name = f"part={load:08d}-{uuid.uuid4().hex[:8]}"
+
+    def append(self, rows: DataFrame) -> None:
+        """Lands one micro-batch."""
+        bucketed = rows.select(*self.schema.fieldNames(), bucket_of(F.col(self.key)).alias("bucket"))
         # Rows of a bucket meet in few files; a very large bucket is split again.
-        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.root}/{name}")
-        return name
-
-    def _read(self, parts: list[Part]) -> DataFrame:
-        columns = [*self.schema.fields, T.StructField("part", T.StringType()), T.StructField("bucket", T.IntegerType())]
-        if not parts:
-            return self.spark.createDataFrame([], T.StructType(columns)).drop("part")
-        paths = [f"{self.root}/{p.name}" for p in parts]
-        return self.spark.read.schema(T.StructType(columns)).option("basePath", self.root).parquet(*paths).drop("part")
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Lands one micro-batch; a batch that is already landed changes nothing."""
-        parts, landed = self._parts()
-        if batch_id <= landed:
-            return
-        load = self.log.newest() + 1
-        bucketed = rows.select(*self.schema.fieldNames(), bucket_of(F.col(self.key), self.buckets).alias("bucket"))
-        parts = folded([*parts, Part(self._write(bucketed, load), 0, load)],
-                       lambda run, newest: self._write(self._read(run), newest))
-        self.log.commit(parts, {"buckets": self.buckets, "batch_id": batch_id})
-
-    def read(self) -> DataFrame:
-        """Every landed row, each batch once; columns as ``schema`` plus ``bucket``."""
-        return self._read(self._parts()[0])
+        bucketed.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self.root)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Landed rows whose ``key`` is in the one-column frame ``keys``.
+        """The different landed rows whose ``key`` is in the one-column frame ``keys``.
 
-        Only the buckets of these keys are read; at most ``buckets`` numbers are collected.
+        Only the buckets of these keys are read; at most ``BUCKETS`` numbers are collected.
         """
         wanted = keys.select(F.col(keys.columns[0]).alias(self.key)).distinct()
-        touched = wanted.select(bucket_of(F.col(self.key), self.buckets).alias("b")).distinct().collect()
-        near = self.read().filter(F.col("bucket").isin([r.b for r in touched])).drop("bucket")
-        return near.join(wanted, self.key, "left_semi").select(*self.schema.fieldNames())
+        touched = [r.b for r in wanted.select(bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
+        schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        try:
+            landed = self.spark.read.schema(schema).parquet(self.root)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            landed = self.spark.createDataFrame([], schema)
+        near = landed.filter(F.col("bucket").isin(touched)).drop("bucket")
+        return near.join(wanted, self.key, "left_semi").select(*self.schema.fieldNames()).distinct()

@@ -102,17 +102,17 @@ class EventDocumentsJob:
     """
 
     def __init__(self, src: Sources, sink: TableIndex, index: str, state_dir: str,
-                 dashboard: str = R.DEFAULT_DASHBOARD, buckets: int = 64):
+                 dashboard: str = R.DEFAULT_DASHBOARD):
         self.src = src
         self.sink = sink
         self.index = index
         self.dashboard = dashboard
-        self.landed = LandedTable(src.spark, f"{state_dir}/changes", CHANGES, "issue_id", buckets)
+        self.landed = LandedTable(src.spark, f"{state_dir}/changes", CHANGES, "issue_id")
         self._lock = threading.Lock()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self._lock:
-            self.landed.append(batch, batch_id)
+            self.landed.append(batch)
             issues = self.src.issues().select(F.col("id").alias("issue_id"), "issue")
             touched_numbers = batch.select("issue_id").distinct().join(issues, "issue_id").select("issue").distinct()
             touched_issues = issues.join(touched_numbers, "issue", "left_semi").select("issue_id")

@@ -67,12 +67,11 @@ def test_documents_read_large_tables_rarely(spark, tiny_dir, build, table, colum
 
 def test_landed_rows_are_looked_up_in_their_buckets_only(spark, tiny_dir, scratch):
     log = Sources.at(spark, tiny_dir).scmlog()
-    landed = LandedTable(spark, scratch, SCMLOG, "rev", buckets=16)
-    landed.append(log, 0)
-    landed.append(log, 0)  # a replayed batch counts once
-    assert landed.read().count() == log.count()
+    landed = LandedTable(spark, scratch, SCMLOG, "rev")
+    assert landed.rows_for(log.select("rev")).count() == 0
+    landed.append(log)
+    landed.append(log)  # a replayed batch counts once
+    assert landed.rows_for(log.select("rev")).count() == log.count()
     one = landed.rows_for(log.select("rev").limit(1))
     assert one.count() >= 1
     assert "PartitionFilters: [isnotnull(bucket" in _plan(one)
-    with pytest.raises(ValueError):
-        LandedTable(spark, scratch, SCMLOG, "rev", buckets=8).read()

@@ -26,7 +26,6 @@ from forgelens.sinks import (
     restore_rows,
     write_names_values,
 )
-from forgelens.sinks.parts import FOLD, PartLog
 from forgelens.sources import SchemaMismatch, Sources
 from forgelens.testing import normalise_rows, rows_of
 
@@ -170,17 +169,19 @@ def test_every_load_declares_each_document_type(spark, tiny_dir, scratch):
     assert kept.mappings("x-scr") == {t: index_mapping(t) for t in ("review", "event")}
 
 
-def test_many_loads_stay_in_few_parts(spark, scratch):
-    sink = TableIndex(spark, scratch)
-    for n in range(2 * FOLD + 1):
+def test_the_latest_of_many_loads_counts_also_in_a_copy(spark, scratch):
+    sink = TableIndex(spark, f"{scratch}/grown")
+    sink.declare("c-scm", ["repo"])
+    for n in range(7):
         key = spark.createDataFrame([(str(n % 5),)], "key string")
         lines = _repo_lines(spark, "c-scm", [(n % 5, f"v{n}")] if n % 3 else [])
         sink.sync("c-scm", "repo", key, lines)
-    parts, _ = PartLog(spark, f"{scratch}/c-scm").read()
-    assert [p.level for p in parts] == [1, 1, 0]
-    got = {r.key: json.loads(r.source)["repo_name"] for r in sink.read("c-scm").collect()}
-    last = {n % 5: n for n in range(2 * FOLD + 1)}
-    assert got == {str(k): f"v{n}" for k, n in last.items() if n % 3}
+    sink.delete("c-scm", "repo", spark.createDataFrame([(4,)], "id long"))
+    copy = sink.copy_to(f"{scratch}/copied", "c-scm")
+    for kept in (sink, copy):
+        assert {r.key: json.loads(r.source)["repo_name"] for r in kept.read("c-scm").collect()} == {"0": "v5", "2": "v2"}
+        assert kept.mappings("c-scm") == {"repo": index_mapping("repo")}
+    assert len(glob.glob(f"{scratch}/copied/c-scm/load=*")) == 1
 
 
 def test_a_failing_community_is_named_and_the_others_finish(spark, tiny_dir, scratch):
@@ -193,13 +194,13 @@ def test_a_failing_community_is_named_and_the_others_finish(spark, tiny_dir, scr
     assert {r.doc_type for r in sink.read("fine-scm").select("doc_type").distinct().collect()} == {"commit", "repo"}
 
 
-def test_a_load_stopped_before_commit_is_ignored(spark, scratch):
+def test_a_load_stopped_before_its_end_is_ignored(spark, scratch):
     sink = TableIndex(spark, scratch)
     sink.load("b-scm", _repo_lines(spark, "b-scm", [(1, "one")]))
-    # A folder that no commit names, as left by a load that stopped halfway.
+    # What a stopped write leaves behind: files that were never moved out of its working folder.
     _repo_lines(spark, "b-scm", [(1, "half")]).select(
         "doc_type", "key", F.lit(False).alias("deleted"), "source"
-    ).write.parquet(f"{scratch}/b-scm/load=00000002-stopped")
+    ).write.parquet(f"{scratch}/b-scm/_temporary/0/load=9")
     assert [json.loads(r.source)["repo_name"] for r in sink.read("b-scm").collect()] == ["one"]
     sink.load("b-scm", _repo_lines(spark, "b-scm", [(1, "uno")]))
     assert [json.loads(r.source)["repo_name"] for r in sink.read("b-scm").collect()] == ["uno"]
