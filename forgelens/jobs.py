@@ -14,9 +14,14 @@ from forgelens.plans import activity as A
 from forgelens.plans import bots as B
 from forgelens.plans import checks as K
 from forgelens.plans import commits as C
+from forgelens.plans import courses as T
 from forgelens.plans import dashboard as D
 from forgelens.plans import inventory as V
+from forgelens.plans import ledger as L
+from forgelens.plans import people as P
+from forgelens.plans import projects as J
 from forgelens.plans import reviews as R
+from forgelens.plans.influence import reviewer_influence as influence
 from forgelens.runtime import ensure_checkpoint_dir, new_run_dir
 from forgelens.sinks import TableIndex, bulk_lines, json_array
 from forgelens.sources import Sources
@@ -361,6 +366,92 @@ def bot_account_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.bot_account_classifier(_src(spark, source_dir))
 
 
+# People, projects and the course of reviews.
+
+
+def identity_merge_proposals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Identities that share an account or an email address and should be one person."""
+    return P.identity_merge_proposals(_src(spark, source_dir))
+
+
+def merged_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the people tables with proposed merges applied; the merged identities."""
+    return P.merged_people(_src(spark, source_dir), new_run_dir(spark, "merged_people"))
+
+
+def employer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One employer at a time per person, from overlapping and repeated enrollments."""
+    return P.employer_timeline(_src(spark, source_dir))
+
+
+def employer_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An employer for each person without any, from people with the same email domain."""
+    return P.employer_suggestions(_src(spark, source_dir))
+
+
+def contribution_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores everything people did in both sources with their employer at the time; the ledger."""
+    path = f"{new_run_dir(spark, 'contribution_ledger')}/ledger"
+    L.write_ledger(_src(spark, source_dir), path)
+    return L.read_ledger(spark, path)
+
+
+def organization_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commits, reviews, votes and active people per organisation and month."""
+    return L.organization_activity(L.contribution_ledger(_src(spark, source_dir)))
+
+
+def reviews_between_organizations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Votes of each organisation's people on the reviews of each organisation."""
+    ledger = L.contribution_ledger(_src(spark, source_dir))
+    return L.reviews_between_organizations(ledger)
+
+
+def reviewer_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank of each person by how much influential people rely on their reviews."""
+    return influence(_src(spark, source_dir))
+
+
+def review_waiting_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours each review waited for reviewers and for its submitter."""
+    return T.review_waiting_time(_src(spark, source_dir))
+
+
+def review_backlog_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews open at each month's end per project, with their mean age."""
+    return T.review_backlog_by_month(_src(spark, source_dir))
+
+
+def review_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All events of each review in order, as one nested record."""
+    return T.review_histories(_src(spark, source_dir))
+
+
+def review_survival_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each project's reviews still undecided after so many days."""
+    return T.review_survival_by_project(_src(spark, source_dir))
+
+
+def contribution_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fewest authors and organisations that made half of each project's commits."""
+    return J.contribution_concentration(_src(spark, source_dir))
+
+
+def commit_review_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The review that each reported commit came through."""
+    return J.commit_review_links(_src(spark, source_dir))
+
+
+def orphaned_files_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Files per project whose authors have all left, or all but one."""
+    return J.orphaned_files_by_project(_src(spark, source_dir))
+
+
+def project_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each repository under no project, the project with the most similar contributors."""
+    return J.project_suggestions(_src(spark, source_dir))
+
+
 # Full runs, reports and index loads. Each run writes into a new folder under the
 # shared output root and returns what it wrote, read back.
 
@@ -404,15 +495,19 @@ def dashboards_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.load_dashboards(communities, sink, replace=True, report_root=f"{run}/reports")
 
 
-def commit_refresh_since(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refreshes a commit index with commits authored from 2016-01-01 on; the index read back."""
-    run = new_run_dir(spark, "commit_refresh_since")
-    src = _src(spark, source_dir)
-    sink = TableIndex(spark, f"{run}/index")
+def _refreshed_index(src: Sources, run: str) -> TableIndex:
+    """An index of all commit documents, refreshed with those authored from 2016-01-01 on."""
+    sink = TableIndex(src.spark, f"{run}/index")
     index = "dashboard-scm"
     sink.load(index, bulk_lines(C.commit_documents(src), index, "commit", "id"))
     D.refresh_commits(src, sink, REFRESH_SINCE)
-    docs = D.commit_documents_in_index(sink, index)
+    return sink
+
+
+def commit_refresh_since(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refreshes a commit index with commits authored from 2016-01-01 on; the index read back."""
+    sink = _refreshed_index(_src(spark, source_dir), new_run_dir(spark, "commit_refresh_since"))
+    docs = D.commit_documents_in_index(sink, "dashboard-scm")
     return docs.select("id", "author_date", "hash", "author_uuid", "org_id", "added", "removed",
                        "repo_id", "dashboard")
 
@@ -431,6 +526,24 @@ def index_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return sink.read(index)
 
 
+def index_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Corrects the documents that refreshes left outdated in a commit index; the corrections."""
+    src = _src(spark, source_dir)
+    return D.reconcile_commits(src, _refreshed_index(src, new_run_dir(spark, "index_reconcile")))
+
+
+def index_field_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads all documents; the declared type of each field and how many documents fill it."""
+    sink = TableIndex(spark, f"{new_run_dir(spark, 'index_field_coverage')}/index")
+    D.load_dashboard(_src(spark, source_dir), sink, replace=True)
+    return D.field_coverage(sink, D.type_indexes(C.DEFAULT_DASHBOARD))
+
+
+def index_load_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes every request that loads all documents into a server with one type per index; the requests."""
+    return D.load_requests(_src(spark, source_dir), f"{new_run_dir(spark, 'index_load_requests')}/requests")
+
+
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of every dataset of one full run."""
     return V.stage_row_counts(_src(spark, source_dir))

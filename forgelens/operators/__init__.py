@@ -17,9 +17,11 @@ from forgelens.operators.identity import (
     registered_bridge,
     with_profile,
 )
+from forgelens.operators.components import connected_components
 from forgelens.operators.intervals import overlapping_pairs
 from forgelens.operators.ranking import dense_index, first_per_key, top_per_key
-from forgelens.operators.rows import complete_rows, fill_defaults, incomplete_rows, lost_keys
+from forgelens.operators.rows import complete_rows, fill_defaults, incomplete_rows
+from forgelens.operators.sequences import with_next_time
 
 __all__ = [
     "bridge",
@@ -28,18 +30,19 @@ __all__ = [
     "commits_on_any_branch",
     "commits_on_master",
     "complete_rows",
+    "connected_components",
     "dense_index",
     "enrollment_candidates",
     "fill_defaults",
     "first_per_key",
     "in_period",
     "incomplete_rows",
-    "lost_keys",
     "overlapping_pairs",
     "profiled_bridge",
     "profiles",
     "registered",
     "registered_bridge",
     "top_per_key",
+    "with_next_time",
     "with_profile",
 ]

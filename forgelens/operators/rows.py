@@ -25,8 +25,3 @@ def incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Each named column with NULL replaced by its default, column by column."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def lost_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Distinct keys of ``before`` that ``after`` no longer holds."""
-    return before.select(key).distinct().join(after.select(key).distinct(), key, "left_anti")

@@ -23,8 +23,8 @@ from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
 from forgelens.plans.reports import report_row_counts, write_scm_report, write_scr_report
 from forgelens.runtime import ensure_checkpoint_dir
-from forgelens.schemas import COMMIT_DOCUMENT
-from forgelens.sinks import TableIndex, bulk_lines
+from forgelens.schemas import COMMIT_DOCUMENT, DOCUMENT_SCHEMAS, KEYWORD
+from forgelens.sinks import TableIndex, bulk_lines, index_mapping, read_load_requests, write_load_requests
 from forgelens.sources import Sources
 
 SCM_TYPES = ["commit", "repo"]
@@ -211,6 +211,72 @@ def commit_documents_in_index(sink: TableIndex, index: str) -> DataFrame:
     return parsed.select("d.*")
 
 
+def reconcile_documents(sink: TableIndex, index: str, doc_type: str, lines: DataFrame) -> DataFrame:
+    """Makes ``lines`` the documents of their type in ``index`` by applying only what differs.
+
+    Returns ``(key, source, change)`` per difference: ``insert``, ``update`` or ``delete``,
+    with the new document, or the old one of a deletion.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    held = sink.read(index).filter(F.col("doc_type") == doc_type).select("key", F.col("source").alias("held"))
+    change = F.when(F.col("held").isNull(), "insert").when(F.col("source").isNull(), "delete").otherwise("update")
+    differing = lines.join(held, "key", "full").filter(~F.col("held").eqNullSafe(F.col("source"))).withColumn("change", change).checkpoint()
+    sink.delete(index, doc_type, differing.filter("change = 'delete'").select("key"))
+    sink.load(index, differing.filter("change != 'delete'").select(*lines.columns))
+    return differing.select("key", F.coalesce("source", "held").alias("source"), "change")
+
+
+def reconcile_commits(src: Sources, sink: TableIndex, dashboard: str = C.DEFAULT_DASHBOARD,
+                      scope: C.Scope = C.MASTER_ONLY) -> DataFrame:
+    """Brings a commit index in line with the sources; returns ``(id, hash, action)`` per changed document.
+
+    Refreshes leave outdated documents behind, for instance when a hash now belongs to an
+    earlier copy of the commit.
+    """
+    index = index_name(dashboard, "scm")
+    changed = reconcile_documents(sink, index, "commit", bulk_lines(C.commit_documents(src, scope, dashboard), index, "commit", "id"))
+    return changed.select(F.col("key").cast("long").alias("id"), F.get_json_object("source", "$.hash").alias("hash"), F.col("change").alias("action"))
+
+
+def field_coverage(sink: TableIndex, indexes: dict[str, str]) -> DataFrame:
+    """Declared type of each field, and how many documents of its type fill it.
+
+    ``indexes`` names the index of each document type. Types without documents count zero.
+    """
+    parts = []
+    for doc_type, index in indexes.items():
+        schema, kinds = DOCUMENT_SCHEMAS[doc_type], index_mapping(doc_type)["properties"]
+        docs = sink.read(index).filter(F.col("doc_type") == doc_type)
+        parsed = docs.select(F.from_json("source", schema, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}).alias("d"))
+        counted = parsed.agg(F.count(F.lit(1)).alias("documents"), *[F.count(f"d.{f.name}").alias(f.name) for f in schema])
+        rows = []
+        for f in schema:
+            text = kinds[f.name]["type"] in ("keyword", "text")
+            rows.append(F.struct(
+                F.lit(f.name).alias("field"), F.lit("string" if text else kinds[f.name]["type"]).alias("field_type"),
+                F.lit(f.metadata["index_type"] == KEYWORD if text else None).cast("boolean").alias("exact"),
+                "documents", F.col(f.name).alias("filled"),
+            ))
+        parts.append(counted.select(F.lit(index).alias("index"), F.lit(doc_type).alias("doc_type"), F.inline(F.array(*rows))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def type_indexes(dashboard: str) -> dict[str, str]:
+    """The index of each document type of a community."""
+    return {t: index_name(dashboard, kind) for kind, types in (("scm", SCM_TYPES), ("scr", SCR_TYPES)) for t in types}
+
+
+def load_requests(src: Sources, folder: str, dashboard: str = C.DEFAULT_DASHBOARD, scope: C.Scope = C.MASTER_ONLY,
+                  batch_size: int = 10_000) -> DataFrame:
+    """Writes the requests that load all documents into a server with one type per index; returns them.
+
+    The index of a type is named ``<community index>-<type>``.
+    """
+    indexes = {t: f"{index}-{t}" for t, index in type_indexes(dashboard).items()}
+    write_load_requests(document_lines(src, dashboard, scope), indexes, folder, batch_size)
+    return read_load_requests(src.spark, folder)
+
+
 def scm_report_files(src: Sources, folder: str, dateformat: str = "utime") -> DataFrame:
     """Writes the commit report files and returns ``(file, rows)`` read back."""
     files = write_scm_report(src, folder, dateformat=dateformat)

@@ -100,7 +100,7 @@ def review_patchsets(src: Sources) -> DataFrame:
     return s.select(F.col("issue_id").alias("id"), F.col("patchset_count").cast("long").alias("patchsets"))
 
 
-def _kept_reviews(src: Sources, extra: tuple[str, ...] = ()) -> DataFrame:
+def kept_reviews(src: Sources, extra: tuple[str, ...] = ()) -> DataFrame:
     """The issue kept per review number, with its bridged submitter's uuid.
 
     ``extra`` issue columns travel along with the pick, which spares joining the
@@ -121,7 +121,7 @@ def reviews(src: Sources) -> DataFrame:
     The kept pair is the one with the lowest id, then the lowest uuid; the uuid
     need not be registered.
     """
-    return _kept_reviews(src).select(
+    return kept_reviews(src).select(
         "id", F.col("issue").alias("review"), "summary",
         F.col("submitted_by").alias("submitter"), "status", "uuid",
     )
@@ -173,7 +173,7 @@ def review_documents(src: Sources, dashboard: str = DEFAULT_DASHBOARD) -> DataFr
     those of the kept issue (one issue row per id).
     """
     timing = _timing(change_summary(src), retrieval_time_value(src))
-    kept = _kept_reviews(src, ("branch", "url", "change_id", "project")).select(
+    kept = kept_reviews(src, ("branch", "url", "change_id", "project")).select(
         "id", F.col("issue").alias("review"), "summary", F.col("submitted_by").alias("submitter"),
         "status", "uuid", "branch", "url", F.col("change_id").alias("githash"), "project",
     )
@@ -195,7 +195,7 @@ def review_document_columns(src: Sources, columns: list[str],
     wanted = set(columns)
     extra = tuple(c for c in ("branch", "url", "change_id", "project")
                   if c in wanted or (c == "change_id" and "githash" in wanted))
-    wide = _kept_reviews(src, extra).withColumnsRenamed(
+    wide = kept_reviews(src, extra).withColumnsRenamed(
         {"issue": "review", "submitted_by": "submitter"}
     )
     if "change_id" in extra:
@@ -211,7 +211,7 @@ def review_attributes(src: Sources) -> DataFrame:
     """What an event takes from its review, per review number: timing, patchsets,
     status, branch and project of the kept review."""
     timing = _timing(change_summary(src), retrieval_time_value(src))
-    kept = _kept_reviews(src, ("branch", "project")).select(
+    kept = kept_reviews(src, ("branch", "project")).select(
         "id", F.col("issue").alias("review"), "status", "branch", "project"
     )
     return kept.join(timing, "id", "left").select(

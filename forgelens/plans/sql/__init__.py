@@ -2,17 +2,20 @@
 
 Each file states what one dataset returns in plain SQL over the source tables
 (registered as views under their table names). The tests run it in DuckDB and
-compare the rows with the Spark plan, which is written independently of it.
+compare the rows with the Spark plan, which is written independently of it. Where a
+dataset builds on another one, ``{name}`` stands for that one's statement.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of dataset ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda m: f"({reference_sql(m[1]).strip().rstrip(';')})", text)
 
 
 def available() -> list[str]:

@@ -11,6 +11,7 @@ from forgelens.sinks.index import (
     index_mapping,
     typed_documents,
 )
+from forgelens.sinks.requests import read_load_requests, send_load_requests, write_load_requests
 from forgelens.sinks.report import count_names_values, read_names_values, restore_rows, write_names_values
 
 __all__ = [
@@ -24,8 +25,11 @@ __all__ = [
     "json_array",
     "json_object",
     "count_names_values",
+    "read_load_requests",
     "read_names_values",
     "restore_rows",
+    "send_load_requests",
     "typed_documents",
+    "write_load_requests",
     "write_names_values",
 ]

@@ -31,6 +31,10 @@ def _value(v, digits: int):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_value(x, digits) for x in v)
     if hasattr(v, "item"):
         return _value(v.item(), digits)
     return v

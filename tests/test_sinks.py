@@ -22,8 +22,11 @@ from forgelens.sinks import (
     bulk_lines,
     count_names_values,
     index_mapping,
+    read_load_requests,
     read_names_values,
     restore_rows,
+    send_load_requests,
+    write_load_requests,
     write_names_values,
 )
 from forgelens.sources import SchemaMismatch, Sources
@@ -247,3 +250,39 @@ def test_halves_and_file_only_runs(spark, tiny_dir, scratch):
         "scm-commits.json", "scm-messages.json", "scm-orgs.json", "scm-repos.json",
         "scm-persons.json", "scr-reviews.json",
     }
+
+
+def test_reconciling_changes_only_what_differs(spark, scratch):
+    sink = TableIndex(spark, scratch)
+    sink.load("r-scm", _repo_lines(spark, "r-scm", [(1, "one"), (2, "two"), (3, "three")]))
+    wanted = _repo_lines(spark, "r-scm", [(2, "two"), (3, "drei"), (4, "vier")])
+    changed = {(r.key, r.change) for r in D.reconcile_documents(sink, "r-scm", "repo", wanted).collect()}
+    assert changed == {("1", "delete"), ("3", "update"), ("4", "insert")}
+    assert {r.key: json.loads(r.source)["repo_name"] for r in sink.read("r-scm").collect()} == {"2": "two", "3": "drei", "4": "vier"}
+    assert D.reconcile_documents(sink, "r-scm", "repo", wanted).count() == 0
+
+
+def test_coverage_counts_filled_fields_and_types_without_documents(spark, scratch):
+    sink = TableIndex(spark, scratch)
+    sink.load("f-scm", _repo_lines(spark, "f-scm", [(1, "one"), (2, None), (3, "")]))
+    found = {(r.doc_type, r.field): tuple(r)[3:] for r in D.field_coverage(sink, D.type_indexes("F")).collect()}
+    assert len(found) == 21 + 4 + 17 + 17
+    assert found["repo", "repo_name"] == ("string", True, 3, 2) and found["repo", "repo_id"] == ("long", None, 3, 3)
+    assert found["event", "patchset"] == ("integer", None, 0, 0) and found["commit", "message"] == ("string", False, 0, 0)
+
+
+def test_load_requests_hold_every_document_once(spark, scratch):
+    lines = _repo_lines(spark, "q-scm", [(i, f'é "{i}"\n') for i in range(25)])
+    write_load_requests(lines, {"repo": "q-scm-repo", "event": "q-scr-event"}, f"{scratch}/requests", 10)
+    requests = read_load_requests(spark, f"{scratch}/requests")
+    found = {(r["index"], r.request): r for r in requests.collect()}
+    assert {k: r.documents for k, r in found.items()} == {("q-scr-event", 0): 0, ("q-scm-repo", 0): 0, ("q-scm-repo", 1): 10, ("q-scm-repo", 2): 10, ("q-scm-repo", 3): 5}
+    created = json.loads(found["q-scm-repo", 0].body)["mappings"]["properties"]
+    assert created == {"repo_id": {"type": "long"}, "repo_name": {"type": "keyword"}, "project_id": {"type": "long"}, "project_name": {"type": "keyword"}}
+    sent = [json.loads(line) for n in (1, 2, 3) for line in found["q-scm-repo", n].body.removesuffix("\n").split("\n")]
+    assert {int(a["index"]["_id"]): d["repo_name"] for a, d in zip(sent[::2], sent[1::2])} == {i: f'é "{i}"\n' for i in range(25)}
+    assert all(a["index"].keys() == {"_index", "_id"} and a["index"]["_index"] == "q-scm-repo" for a in sent[::2])
+    assert len(glob.glob(f"{scratch}/requests/index=*/request=*/part-*")) == 5
+    assert send_load_requests(requests, recording_transport(scratch)) == 25
+    with pytest.raises(Exception, match="rejected"):
+        send_load_requests(requests, recording_transport(scratch, reject=True))
