@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from forgelens.llm.components import connected_components
+from forgelens.operators import connected_components
 from forgelens.llm.rows import attach, identified, stored
 
 GOLAY_POLYNOMIAL = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1

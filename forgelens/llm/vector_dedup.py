@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.components import connected_components
+from forgelens.operators import connected_components
 from forgelens.llm.rows import stored
 from forgelens.llm.vectors import matrix, usable
 

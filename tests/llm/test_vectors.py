@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from forgelens.llm import vector_dedup
+from forgelens.llm import vector_dedup, vector_search
 from forgelens.llm.vector_dedup import lattice_points, linked_vectors
 from forgelens.llm.vector_search import nearest_vectors
 
@@ -77,3 +77,28 @@ def test_small_and_empty_tables(spark):
     pair = frame(spark, [(1, [1.0, 0.0], 3), (1, [1.0, 0.0], 3), (2, [1.0, 0.1], 3)])
     assert [(r.vec_id, r.n_links, r.component_id) for r in linked_vectors(pair).orderBy("vec_id").collect()] == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
     assert [tuple(r)[:3] for r in nearest_vectors(pair, pair.filter("vec_id = 1"), k=5).collect()] == [(1, 1, 2)]
+
+
+@pytest.mark.parametrize("values", [(0, 1), (-1, 0, 1, 2)])
+@pytest.mark.parametrize("size", [700, 200])
+def test_ties_go_to_the_smaller_id_in_every_shard(spark, values, size, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD", size)
+    points = np.random.default_rng(6).choice(values, size=(1200, 12))
+    points[:, 0] = 1
+    vectors = frame(spark, [(i, v.astype(float).tolist(), 0) for i, v in enumerate(points)])
+    found = {}
+    for r in nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), k=20).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    scores = points @ points.T
+    for query in range(0, 1200, 20):
+        best = [i for i in np.lexsort((np.arange(1200), -scores[query])) if i != query][:20]
+        assert found[query] == [(i, scores[query, i]) for i in best]
+
+
+def test_a_smaller_factor_trades_recall(spark):
+    centres = np.random.default_rng(7).normal(size=(40, 8))
+    points = np.repeat(centres, 60, axis=0) + 0.2 * np.random.default_rng(8).normal(size=(2400, 8))
+    vectors = frame(spark, [(i, v.tolist(), 0) for i, v in enumerate(points)])
+    lists = [{(r.query_id, r.vec_id) for r in nearest_vectors(vectors, vectors.filter("vec_id % 20 = 0"), 20, f).collect()} for f in (1.0, 0.8, 0.0)]
+    recall = [len(found & lists[0]) / len(lists[0]) for found in lists]
+    assert recall[0] == 1 > recall[2] and recall[1] >= recall[2] > 0.2
