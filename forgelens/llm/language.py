@@ -13,26 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.llm.letters import STRETCH, letter_grams, letter_kinds
 from forgelens.llm.rows import stored, utf8
 
 LEAST_SHARE = 2e-5
 LEAST_OF_BEST = 0.1
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-STRETCH = 1 << 22
-
-
-def _letters() -> np.ndarray:
-    """A-Z as a-z, other ASCII but letters as a space, the rest as it is."""
-    kind = np.full(256, 32, np.uint32)
-    kind[97:123] = kind[65:91] = np.arange(97, 123)
-    kind[128:] = np.arange(128, 256)
-    return kind
-
-
-def byte_grams(text: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """All runs of four bytes, as numbers, with a space before and after the text."""
-    x = letters[np.concatenate([[32], text, [32, 32]]).astype(np.uint8)]
-    return x[:-3] << 24 | x[1:-2] << 16 | x[2:-1] << 8 | x[3:]
 
 
 class LanguageFilter:
@@ -57,24 +43,31 @@ class LanguageFilter:
     def _bit(words: np.ndarray, number: int) -> np.ndarray:
         return words[number // 64] >> np.uint64(number % 64) & np.uint64(1)
 
-    def guess(self, grams: np.ndarray) -> tuple[str, float]:
-        """The language with the most hits, the first by name among equals, and its share of all hits."""
+    def hits(self, grams: np.ndarray) -> np.ndarray:
+        """How many of the grams each language contains."""
         first, *others = self._places(grams)
         held = self.slots[:, first]
         for slots in others:
             held &= self.slots[:, slots]
-        hits = np.array([np.count_nonzero(self._bit(held, n)) for n in range(len(self.languages))], float)
-        real = np.maximum((hits - len(grams) * self.chance) / np.maximum(1 - self.chance, 1e-9), 0)
+        return np.array([np.count_nonzero(self._bit(held, n)) for n in range(len(self.languages))], float)
+
+    def guess(self, text: np.ndarray, kinds: np.ndarray) -> tuple[str, float]:
+        """The language with the most hits, the first by name among equals, and its share of all hits."""
+        hits, size = np.zeros(len(self.languages)), 0
+        for grams in letter_grams(text, kinds):
+            hits += self.hits(grams)
+            size += len(grams)
+        real = np.maximum((hits - size * self.chance) / np.maximum(1 - self.chance, 1e-9), 0)
         best = int(real.argmax())
         return self.languages[best], float(real[best] / real.sum()) if real.any() else 0.0
 
 
-def has_letter(text: np.ndarray, letters: np.ndarray) -> bool:
+def has_letter(text: np.ndarray) -> bool:
     """Whether a UTF-8 text has a letter of any script."""
-    kinds = letters[text]
-    if ((kinds > 96) & (kinds < 123)).any():
+    plain = text | 32
+    if ((plain > 96) & (plain < 123) & (text < 128)).any():
         return True
-    return bool((kinds > 127).any()) and any(map(str.isalpha, text.tobytes().decode()))
+    return bool((text > 127).any()) and any(map(str.isalpha, text.tobytes().decode()))
 
 
 def predicted_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
@@ -86,7 +79,11 @@ def predicted_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     where it is most frequent. A text that is NULL or has no letter is ``und``, as are all
     texts without examples.
     """
-    letters = _letters()
+    kinds = letter_kinds(digits=False)
+
+    def counted(lang: str, waiting: list[np.ndarray]) -> pa.RecordBatch:
+        grams, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams)), pa.array(grams.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
 
     def count(batches):
         for batch in batches:
@@ -96,14 +93,14 @@ def predicted_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
                 waiting, size = [], 0
                 own = np.flatnonzero(langs == lang)
                 for i in own:
-                    waiting.append(byte_grams(data[offsets[i] : offsets[i + 1]], letters))
-                    size += len(waiting[-1])
-                    if size > STRETCH or i == own[-1]:
-                        grams, n = np.unique(np.concatenate(waiting), return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(grams)), pa.array(grams.astype(np.int64)), pa.array(n)], ["lang", "gram", "n"]
-                        )
-                        waiting, size = [], 0
+                    for grams in letter_grams(data[offsets[i] : offsets[i + 1]], kinds):
+                        waiting.append(grams)
+                        size += len(grams)
+                        if size > STRETCH:
+                            yield counted(lang, waiting)
+                            waiting, size = [], 0
+                if waiting:
+                    yield counted(lang, waiting)
 
     known = examples.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
     found = known.mapInArrow(count, "lang string, gram long, n long")
@@ -115,14 +112,14 @@ def predicted_languages(docs: DataFrame, examples: DataFrame) -> DataFrame:
     profile = frequent.join(best, "gram").filter(F.col("share") >= LEAST_OF_BEST * F.col("best")).select("lang", "gram").toPandas()
     names = sorted(profile["lang"].unique())
     numbers = profile["lang"].map({n: i for i, n in enumerate(names)}).to_numpy(int)
-    model = docs.sparkSession.sparkContext.broadcast(LanguageFilter(names, numbers, profile["gram"].to_numpy(np.int64)))
+    model = docs.sparkSession.sparkContext.broadcast(LanguageFilter(names, numbers, profile["gram"].to_numpy(np.int64).view(np.uint64)))
 
     def predict(batches):
         for batch in batches:
             data, offsets = utf8(batch["text"])
             texts = (data[a:b] for a, b in zip(offsets, offsets[1:]))
             found = [
-                model.value.guess(byte_grams(t, letters)) if model.value.languages and has_letter(t, letters) else ("und", 0.0)
+                model.value.guess(t, kinds) if model.value.languages and has_letter(t) else ("und", 0.0)
                 for t in texts
             ]
             langs, scores = zip(*found) if found else ((), ())

@@ -1,84 +1,70 @@
 """Removes passages that an earlier document already has, line by line.
 
-Each document is compared with the first holder of each of its passages. The two line
-lists are then aligned by patience diff, and the blocks they have in common are cut
-from the later document. Passages that the diff cannot align, because they stand in
-another order or more than once, are looked up by themselves. "Earlier" means the smaller ``doc_id`` (NULL last), then the
-smaller text hash.
+Every passage leads from a later document to its first holder. The passages that a pair of
+documents shares are aligned in the way of a patience diff, in rising order on both sides,
+and the aligned blocks are cut from the later document; what stands in another order or
+again makes a further alignment. Looking for the first holder of every passage finds all
+overlapping documents that rare lines would, and those that share only common lines.
+"Earlier" means the smaller ``doc_id`` (NULL last), then the smaller text hash.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.rows import attach, each_list, stored, text_hash
+from forgelens.llm.rows import attach, stored, text_hash
 
 BASE = 0x9E3779B97F4A7C15
+# Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]"
 
 
-def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
-    """Longest rising run of lines that occur once on either side."""
-    once: dict[int, int] = {}
-    for i in range(a0, a1):
-        once[a[i]] = -1 if a[i] in once else i
-    there: dict[int, int] = {}
-    for j in range(b0, b1):
-        if once.get(b[j], -1) >= 0:
-            there[b[j]] = -1 if b[j] in there else j
-    tops: list[int] = []
-    ends: list[tuple] = []
-    for j, i in sorted((j, once[line]) for line, j in there.items() if j >= 0):
-        k = bisect_left(tops, i)
-        link = (i, j, ends[k - 1] if k else None)
-        tops[k : k + 1] = [i]
-        ends[k : k + 1] = [link]
-    chain, link = [], ends[-1] if ends else None
-    while link:
-        chain.append(link[:2])
-        link = link[2]
-    return chain[::-1]
-
-
-def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Pairs of positions that a patience diff of two line lists leaves in common, rising."""
-    found: list[tuple[int, int]] = []
-    todo = [(0, len(a), 0, len(b))]
-    while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        anchors = _anchors(a, b, a0, a1, b0, b1)
-        for i, j in anchors:
-            todo.append((a0, i, b0, j))
-            found.append((i, j))
-            a0, b0 = i + 1, j + 1
-        if anchors:
-            todo.append((a0, a1, b0, b1))
-    return sorted(found)
-
-
-def common_blocks(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``b`` of aligned blocks, unbroken on both sides, that hold ``min_words`` or more."""
-    cut: list[int] = []
-    block: list[int] = []
-    before = None
-    for i, j in [*patience_matches(a, b), (-1, -1)]:
-        if before != (i - 1, j - 1):
-            if sum(words[k] for k in block) >= min_words:
-                cut += block
-            block = []
-        block.append(j)
-        before = (i, j)
-    return cut
+def alignments(places: list[int]) -> list[list[int]]:
+    """Deals matches into alignments of two documents.
+
+    ``places`` says where the earlier document has each passage of the later one, in the
+    later one's order. Returned are lists of positions in ``places``: within each, places
+    rise. As in patience sorting, a match continues the alignment that ends nearest before it.
+    """
+    ends: list[int] = []  # minus the last place of each alignment, rising
+    runs: list[list[int]] = []
+    for match, place in enumerate(places):
+        at = bisect_left(ends, 1 - place)
+        if at == len(ends):
+            ends.append(-place)
+            runs.append([match])
+        else:
+            ends[at] = -place
+            runs[at].append(match)
+    return runs
+
+
+def aligned_blocks(matches: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Lines ``(start, end)`` of the later document in blocks that run along with the earlier one.
+
+    A match has the ``start`` and ``end`` of a passage in the later document and where the
+    earlier one has it.
+    """
+    blocks: list[tuple[int, int]] = []
+    matches = sorted(matches)
+    for run in alignments([place for *_, place in matches]):
+        shift, start, end = None, 0, 0
+        for match in run:
+            first, last, place = matches[match]
+            if shift == place - first and first <= end:
+                end = max(end, last)
+                continue
+            if shift is not None:
+                blocks.append((start, end))
+            shift, start, end = place - first, first, last
+        blocks.append((start, end))
+    return blocks
 
 
 def passages(words: np.ndarray, edges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,28 +85,8 @@ def passages(words: np.ndarray, edges: np.ndarray, min_words: int) -> tuple[np.n
     return runs[:, 0], runs[:, 1]
 
 
-def common_lines(a: list[int], b: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions in ``b`` of all passages of ``min_words`` or more that ``a`` has too, wherever and however often."""
-    cut = set(common_blocks(a, b, words, min_words))
-    known = set(a)
-    if not any(n and line in known and j not in cut for j, (line, n) in enumerate(zip(b, words))):
-        return sorted(cut)
-
-    def runs(lines: list[int], sizes: list[int]):
-        return zip(*(x.tolist() for x in passages(np.array(sizes), np.array([0, len(lines)]), min_words)))
-
-    left = [(i, j) for i, j in runs(b, words) if known.issuperset(b[i:j]) and not cut.issuperset(range(i, j))]
-    if left:
-        size = dict(zip(b, words))  # a line that only ``a`` has ends a run
-        there = {tuple(a[i:j]) for i, j in runs(a, [size.get(line, max(min_words, 1)) for line in a])}
-        for i, j in left:
-            if tuple(b[i:j]) in there:
-                cut.update(range(i, j))
-    return sorted(cut)
-
-
-def _with_passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """Adds ``passages``: a hash of each of the text's :func:`passages`."""
+def _passages_of(lines: DataFrame, min_words: int) -> DataFrame:
+    """``doc``, its number of lines ``n``, and of each of its :func:`passages` a hash, the first line's hash and its place."""
     def add(batches):
         for batch in batches:
             hashes, words = batch["hashes"], batch["words"]
@@ -132,24 +98,20 @@ def _with_passages(lines: DataFrame, min_words: int) -> DataFrame:
             up, down = (np.cumprod(np.r_[1, np.full(len(values), r, np.uint64)].astype(np.uint64)) for r in (BASE, pow(BASE, -1, 1 << 64)))
             total = np.r_[np.uint64(0), np.cumsum(values * up[:-1])]
             found = ((total[ends] - total[starts]) * down[starts]).view(np.int64)
+            text_start = edges[np.searchsorted(edges, starts, "right") - 1]
+            fields = [found, values[starts].view(np.int64), (starts - text_start).astype(np.int32), (ends - text_start).astype(np.int32)]
+            held = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["passage", "head", "start", "end"])
             offsets = pa.array(np.searchsorted(starts, edges), pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(found))], [*batch.schema.names, "passages"])
-
-    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in lines.schema.fields)
-    return lines.mapInArrow(add, f"{ddl}, passages array<long>")
+            sizes = pa.array(np.diff(edges).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["doc"], sizes, pa.ListArray.from_arrays(offsets, held)], ["doc", "n", "held"])
 
+    doc_type = lines.schema["doc"].dataType.simpleString()
+    return lines.mapInArrow(add, f"doc {doc_type}, n int, held array<struct<passage: long, head: long, start: int, end: int>>")
 
-def _overlaps(lines: DataFrame) -> DataFrame:
-    """Pairs (earlier, later) of documents: each one with the first holder of each of its passages.
 
-    The pairs grow with the number of lines, however common a passage is.
-    """
-    held = lines.select("doc", F.explode(F.array_distinct("passages")).alias("passage"))
-    sharing = held.groupBy("passage").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("earlier")).filter("n > 1")
-    return (
-        held.join(sharing, "passage").filter(F.col("doc") != F.col("earlier"))
-        .select("earlier", F.col("doc").alias("later")).distinct()
-    )
+def word_count(line: Column) -> Column:
+    """Words of a line; in scripts without spaces every letter counts."""
+    return F.regexp_count(line, F.lit(r"\S+")) + F.regexp_count(line, F.lit(UNSPACED))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
@@ -162,42 +124,36 @@ def repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """
     line = F.split(F.coalesce("text", F.lit("")), "\n")
     key = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id"), text_hash().alias("text_hash"))
-    lines = stored(_with_passages(
+    lines = stored(_passages_of(
         docs.select(
-            key.alias("doc"),
-            F.transform(line, lambda x: F.xxhash64(F.trim(x))).alias("hashes"),
-            F.transform(line, lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"),
+            key.alias("doc"), F.transform(line, lambda x: F.xxhash64(F.trim(x))).alias("hashes"), F.transform(line, word_count).alias("words")
         ).dropDuplicates(["doc"]), min_words
     ))
-    pairs = _overlaps(lines)
-    early = lines.select(F.col("doc").alias("earlier"), F.col("hashes").alias("before"))
-    late = lines.select(F.col("doc").alias("later"), "hashes", "words")
-    sides = pairs.join(early, "earlier").join(late, "later").select("later", "before", "hashes", "words")
-
-    def align(batches):
-        for batch in batches:
-            columns = [each_list(batch[c]) for c in ("before", "hashes", "words")]
-            cuts = [common_lines(a, b, w, min_words) for a, b, w in zip(*columns)]
-            yield pa.RecordBatch.from_arrays([batch["later"], pa.array(cuts, pa.list_(pa.int32()))], ["doc", "cut"])
+    held = lines.select("doc", "n", F.inline("held"))
+    # The first place of every passage; one that a single document holds leads nowhere.
+    first = held.groupBy("passage", "head").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last")).filter("first.doc != last")
+    matches = (
+        held.join(first.drop("last"), ["passage", "head"]).filter(F.col("doc") != F.col("first.doc"))
+        .groupBy("doc", "n").agg(F.collect_list(F.struct(F.xxhash64("first.doc").alias("earlier"), "start", "end", F.col("first.start").alias("place"))).alias("matches"))
+    )
 
     def flags(batches):
         for batch in batches:
-            cuts, sizes = list(each_list(batch["cut"])), batch["n"].to_numpy()
-            starts = np.r_[0, np.cumsum(sizes)]
-            keep = np.ones(starts[-1], bool)
-            for start, cut in zip(starts.tolist(), cuts):
-                keep[start + np.array(cut, np.int64)] = False
-            flag = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keep))
-            removed = pa.array([len(cut) for cut in cuts], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc"], flag, removed], ["doc", "keep", "removed"])
+            keeps, found = [], batch["matches"]
+            fields = [found.values.field(c).to_numpy() for c in ("earlier", "start", "end", "place")]
+            edges = found.offsets.to_numpy()
+            for n, a, b in zip(batch["n"].to_pylist(), edges, edges[1:]):
+                keep = np.ones(n, bool)
+                rows = sorted(zip(*(f[a:b].tolist() for f in fields)))
+                for _, shared in groupby(rows, lambda row: row[0]):
+                    for start, end in aligned_blocks([row[1:] for row in shared]):
+                        keep[start:end] = False
+                keeps.append(keep)
+            removed = pa.array([int(n - k.sum()) for n, k in zip(batch["n"].to_pylist(), keeps)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(keeps, pa.list_(pa.bool_())), removed], ["doc", "keep", "removed"])
 
     doc_type = lines.schema["doc"].dataType.simpleString()
-    cuts = (
-        sides.mapInArrow(align, f"doc {doc_type}, cut array<int>")
-        .select("doc", F.explode("cut").alias("at")).groupBy("doc").agg(F.collect_set("at").alias("cut"))
-        .join(lines.select("doc", F.size("hashes").alias("n")), "doc")
-    )
-    return cuts.mapInArrow(flags, f"doc {doc_type}, keep array<boolean>, removed long").select("doc.doc_id", "doc.text_hash", "keep", "removed")
+    return matches.mapInArrow(flags, f"doc {doc_type}, keep array<boolean>, removed long").select("doc.doc_id", "doc.text_hash", "keep", "removed")
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:

@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def hashed_sample(rows: DataFrame, order: Column, many: int, *ties: str) -> DataFrame:
+    """At most ``many`` rows, those with the smallest 64-bit hash ``order``.
+
+    If there are more, a threshold on the hash first leaves about as many as are wanted, so
+    that no task has to sort them all.
+    """
+    total = rows.count()
+    if total > many:
+        share = min(1.0, (many + 10 * many**0.5) / total)
+        rows = rows.filter(order <= min(2**63 - 1, int(share * 2.0**64) - 2**63))
+    return rows.orderBy(order, *ties).limit(many)
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
     """Weights of a ridge logistic regression by Newton's method; the last one is the intercept."""
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9

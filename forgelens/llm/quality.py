@@ -1,8 +1,8 @@
 """Document quality from the text itself and from the sites it comes from.
 
 A logistic classifier on the shape of a text gives the evidence of the document. The
-mean evidence of all documents of a host, and of a path within it, gives their own
-priors: hierarchical empirical Bayes draws a path with few documents towards its host
+mean evidence of the other documents of a host, and of a path within it, gives its
+prior: hierarchical empirical Bayes draws a path with few documents towards its host
 and a host with few documents towards the whole corpus. The classifier's overall prior
 is then replaced by that of the document's path.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.logistic import fit_logistic, logistic
+from forgelens.llm.logistic import fit_logistic, hashed_sample, logistic
 from forgelens.llm.rows import attach, stored, text_hash
 
 TRAINING_ROWS = 50_000
@@ -47,13 +47,22 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _strength(rates: DataFrame) -> float:
-    """Rows a prior counts for, by moments: the less ``rate`` varies around ``parent``, the more."""
-    mean, spread = rates.agg(
-        F.sum(F.col("n") * F.col("rate")) / F.sum("n"),
-        F.sum(F.col("n") * (F.col("rate") - F.col("parent")) ** 2) / F.sum("n"),
+def _strength(groups: DataFrame) -> float:
+    """Documents that a parent's rate counts for when it is the prior of its groups.
+
+    By moments: how much documents differ within a group, over how much the groups' own
+    rates differ. The differences that small groups show by chance are taken off first, so
+    groups that differ by no more than chance are drawn to their parent entirely.
+    """
+    inside, between, documents, many = groups.agg(
+        F.sum(F.col("squares") - F.col("good") ** 2 / F.col("n")), F.sum(F.col("n") * (F.col("good") / F.col("n") - F.col("parent")) ** 2),
+        F.sum("n"), F.count(F.lit(1)),
     ).first()
-    return min(1e6, max(1.0, mean * (1 - mean) / spread - 1)) if mean is not None and spread else 1e6
+    if not documents or documents == many:  # one document each says nothing about its group
+        return 1e6
+    noise = max(inside, 0.0) / (documents - many)
+    real = (between - many * noise) / documents
+    return min(1e6, max(1e-3, noise / real)) if real > 0 else 1e6
 
 
 def quality_scores(
@@ -85,36 +94,34 @@ def quality_scores(
         "doc_id", text_hash().alias("text_hash"), host.cast("string").alias("host"), path.cast("string").alias("path"), "text"
     )
     shaped = stored(texts.mapInArrow(shapes, f"doc_id {id_type}, text_hash long, host string, path string, shape array<double>"))
-    sample = (
-        shaped.join(labels.select("doc_id", F.col("quality").alias("good")).filter("good IN (0, 1)"), "doc_id")
-        .orderBy(F.xxhash64("doc_id", "text_hash"), "good").limit(training_rows).select("shape", "good").toPandas()
-    )
+    known = labels.select("doc_id", F.col("quality").alias("good")).filter("good IN (0, 1)")
+    sample = hashed_sample(shaped.join(known, "doc_id"), F.xxhash64("doc_id", "text_hash"), training_rows, "good").select("shape", "good").toPandas()
     weights = np.zeros(FEATURES + 1)
     if sample["good"].nunique() == 2:
         weights = fit_logistic(np.array(sample["shape"].tolist()), sample["good"].to_numpy(float))
     scored = shaped.select("doc_id", "text_hash", "host", "path", logistic("shape", weights).alias("evidence"))
 
-    paths = stored(scored.groupBy("host", "path").agg(F.sum("evidence").alias("good"), F.count(F.lit(1)).alias("n")))
-    hosts = paths.groupBy("host").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    sums = lambda df, *keys: df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("good", "squares", "n")])
+    units = scored.select("host", "path", F.col("evidence").alias("good"), (F.col("evidence") ** 2).alias("squares"), F.lit(1).alias("n"))
+    paths = stored(sums(units, "host", "path"))
+    hosts = stored(sums(paths, "host"))
     overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
     overall = 0.5 if overall is None else overall
-    rated = hosts.select("host", "good", "n", (F.col("good") / F.col("n")).alias("rate"), F.lit(overall).alias("parent"))
-    k = _strength(rated)
-    hosts = rated.select(F.col("host").alias("_host"), ((F.col("good") + k * overall) / (F.col("n") + k)).alias("host_prior"))
-    rated = stored(
-        paths.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-        .withColumn("rate", F.col("good") / F.col("n")).withColumn("parent", F.col("host_prior"))
-    )
-    k = _strength(rated)
-    priors = rated.select(
-        "_host", F.col("path").alias("_path"), "host_prior",
-        ((F.col("good") + k * F.col("parent")) / (F.col("n") + k)).alias("path_prior"),
-    )
+    host_strength = _strength(hosts.withColumn("parent", F.lit(overall)))
+    sites = stored(paths.join(
+        hosts.select(F.col("host").alias("_host"), F.col("good").alias("host_good"), F.col("n").alias("host_n")), F.col("host").eqNullSafe(F.col("_host"))
+    ))
+    shrunk = lambda good, n, strength, parent: (good + strength * parent) / (n + strength)
+    path_strength = _strength(sites.withColumn("parent", shrunk(F.col("host_good"), F.col("host_n"), host_strength, F.lit(overall))))
+    sites = sites.select("_host", F.col("path").alias("_path"), "good", "n", "host_good", "host_n")
     here = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
+    # A document's own evidence is left out of its priors, or it would count more than once.
+    others = lambda c: F.col(c) - F.col("evidence")
+    placed = scored.join(sites, here)
+    placed = placed.withColumn("host_prior", shrunk(others("host_good"), F.col("host_n") - 1, host_strength, F.lit(overall)))
+    placed = placed.withColumn("path_prior", shrunk(others("good"), F.col("n") - 1, path_strength, F.col("host_prior")))
     logit = _logit(F.col("evidence")) + _logit(F.col("path_prior")) - _logit(F.lit(overall))
-    return scored.join(priors, here).select(
-        "doc_id", "text_hash", "evidence", "host_prior", "path_prior", (1 / (1 + F.exp(-logit))).alias("score")
-    )
+    return placed.select("doc_id", "text_hash", "evidence", "host_prior", "path_prior", (1 / (1 + F.exp(-logit))).alias("score"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5, **options) -> DataFrame:

@@ -14,8 +14,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from forgelens.llm import letters as letters_module
 from forgelens.llm.language import predicted_languages
-from forgelens.llm.line_dedup import common_lines, patience_matches, without_repeated_lines
+from forgelens.llm.letters import letter_grams, letter_kinds
+from forgelens.llm.line_dedup import aligned_blocks, alignments, passages, without_repeated_lines
 from forgelens.llm.mixing import mix, mixed_copies, pivot, units_of
 from forgelens.llm.packing import pack, packed_sequences
 from forgelens.llm.quality import good_documents, quality_scores
@@ -133,10 +135,12 @@ def test_simhash_groups_by_definition(spark, documents, odd_rows):
     assert kept.count() == len(set(root.values()))
 
 
-def test_patience_keeps_moved_blocks_apart():
-    assert patience_matches([1, 2, 3, 4], [9, 2, 3, 8]) == [(1, 1), (2, 2)]
-    assert patience_matches([1, 2, 3, 4, 5, 6], [5, 6, 1, 2, 3, 7]) == [(0, 2), (1, 3), (2, 4)]
-    assert patience_matches([], [1]) == [] == patience_matches([1, 1], [2])
+def test_alignments_rise_on_both_sides():
+    assert alignments([1, 2, 3]) == [[0, 1, 2]] and alignments([]) == []
+    assert alignments([5, 6, 1, 2, 7]) == [[0, 1, 4], [2, 3]]
+    assert alignments([4, 4, 4]) == [[0], [1], [2]]
+    assert sorted(aligned_blocks([(0, 2, 5), (1, 3, 6), (3, 4, 8), (5, 7, 0)])) == [(0, 4), (5, 7)]
+    assert len(alignments(list(range(100_000, 0, -1)))) == 100_000
 
 
 def shared_lines(a, b, words, min_words):
@@ -146,13 +150,28 @@ def shared_lines(a, b, words, min_words):
     return sorted({k for i, j in found if sum(words[i:j]) >= min_words for k in range(i, j)})
 
 
-def test_common_lines_equal_brute_force():
+def test_aligned_blocks_equal_brute_force():
     draw = random.Random(8)
+    size = lambda line: 3 * line % 7 + 1
+
+    def runs(lines):
+        starts, ends = passages(np.array([size(x) for x in lines], int), np.array([0, len(lines)]), 10)
+        return [(tuple(lines[i:j]), i, j) for i, j in zip(starts.tolist(), ends.tolist())]
+
     for _ in range(3000):
         kinds = draw.choice([2, 4, 9])
-        a, b = ([draw.randrange(kinds) for _ in range(draw.randrange(12))] for _ in range(2))
-        words = [3 * line % 7 + 1 for line in b]
-        assert common_lines(a, b, words, 10) == shared_lines(a, b, words, 10), (a, b)
+        a, b = ([draw.randrange(kinds) for _ in range(draw.randrange(1, 12))] for _ in range(2))
+        first = {run: i for run, i, _ in reversed(runs(a))}
+        blocks = aligned_blocks([(i, j, first[run]) for run, i, j in runs(b) if run in first])
+        assert sorted({k for i, j in blocks for k in range(i, j)}) == shared_lines(a, b, [size(x) for x in b], 10), (a, b)
+
+
+def test_letters_count_where_words_have_no_spaces(spark, documents):
+    chinese = lambda seed, n: "".join(random.Random(seed).choices("天地人山水火木金土日月星風雨雪花草鳥魚虫", k=n))
+    shared = f"{chinese(1, 20)}\n{chinese(2, 15)}"
+    rows = [(i, f"{chinese(10 + i, 40)}\n{shared}\n{chinese(50 + i, 3)}") for i in range(20)]
+    cut = {r.row.doc_id: r.text for r in without_repeated_lines(documents(rows)).collect()}
+    assert cut[0] == rows[0][1] and all(cut[i] == rows[i][1].replace(shared + "\n", "") for i in range(1, 20))
 
 
 def test_passages_that_stand_twice_are_cut(spark, documents):
@@ -298,6 +317,12 @@ def test_sparse_sites_lean_on_the_prior(spark, documents):
     assert prior[0][1] < prior[1001][1]
 
 
+def test_lone_documents_are_judged_by_themselves(spark, documents):
+    rows = [(i, shouting(i) if i % 4 == 0 else prose(i, 10 + i % 70), "en", f"site {i}") for i in range(400)]
+    known = labels(spark, [(i, int(i % 4 != 0), 0) for i in range(200)])
+    assert all(abs(r.score - r.evidence) < 1e-3 for r in quality_scores(documents(rows), known).collect())
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark, documents, odd_rows):
     # "grubwix" and "zopf" stand for insults; both are invented.
     insult = lambda i: prose(i, 60) + (" grubwix " if i % 2 else " zopfen ") + prose(i + 1, 60)
@@ -340,6 +365,23 @@ def test_languages_of_held_out_texts(spark, documents, odd_rows):
     assert {r.lang_pred for r in predicted_languages(docs, documents([])).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("letters", ["abekilmonurastgwxz", "абвгдежзиклмнопрст", "अआइईउऊकखगघचछजझटठडढ"])
+def test_languages_in_the_same_letters(spark, documents, letters):
+    # Two invented languages that draw their words from different lexicons.
+    draw = random.Random(11)
+    lexicons = [["".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(300)] for _ in range(2)]
+    rows = [(i, " ".join(random.Random(i).choices(lexicons[i % 2], k=40)), f"l{i % 2}") for i in range(600)]
+    found = predicted_languages(documents(rows), documents(rows[:200])).collect()
+    assert sum(r.lang_pred != f"l{r.doc_id % 2}" for r in found if r.doc_id >= 200) <= 2
+
+
+def test_letters_of_a_text_do_not_depend_on_its_stretches(monkeypatch):
+    text = np.frombuffer(("Añ漢字😀 12x" * 50).encode(), np.uint8)
+    whole = np.concatenate(list(letter_grams(text, letter_kinds())))
+    monkeypatch.setattr(letters_module, "STRETCH", 7)
+    assert np.array_equal(np.concatenate(list(letter_grams(text, letter_kinds()))), whole)
+
+
 def test_empty_tables(spark, documents, scratch):
     none, known = documents([]), labels(spark, [])
     for made in (
