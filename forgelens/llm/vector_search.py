@@ -21,9 +21,10 @@ from forgelens.llm.rows import stored
 from forgelens.llm.vectors import matrix, usable
 
 SHARD = 16_384
-LEAF = 512
+LEAF = 1_024
 SPARE = 8
-_SCAN = 1 << 22  # scores held at once when a shard is searched without its tree
+BLOCK = 512  # queries that go through a tree together; more would need large arrays
+_SCAN = 1 << 20  # scores held at once when a shard is searched without its tree
 
 
 def vantage_tree(points: np.ndarray, rows: np.ndarray, leaf: int = LEAF):
@@ -111,7 +112,10 @@ class Search:
         if not len(asking):
             return
         if isinstance(tree, np.ndarray):
-            score = np.c_[self.score[asking], self.queries[asking] @ self.points[tree].T]
+            new = self.queries[asking] @ self.points[tree].T
+            better = new.max(axis=1) > self.score[asking].min(axis=1)
+            asking, new = asking[better], new[better]
+            score = np.c_[self.score[asking], new]
             row = np.c_[self.row[asking], np.broadcast_to(tree, (len(asking), len(tree)))]
             best = np.argpartition(-score, self.score.shape[1] - 1, axis=1)[:, : self.score.shape[1]]
             self.score[asking], self.row[asking] = np.take_along_axis(score, best, 1), np.take_along_axis(row, best, 1)
@@ -169,7 +173,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
                     parts.append(embeddings)
                 elif ids:
                     shard = shard or Shard(np.concatenate(ids), np.concatenate(parts), k)
-                    yield pa.record_batch([pa.array(c) for c in shard.nearest(row_ids, embeddings, factor)], ["query_id", "vec_id", "score"])
+                    for start in range(0, len(row_ids), BLOCK):
+                        found = shard.nearest(row_ids[start : start + BLOCK], embeddings[start : start + BLOCK], factor)
+                        yield pa.record_batch([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
     sorted_ = both.repartition("width", "shard").sortWithinPartitions("width", "shard", "asking")
     found = stored(sorted_.mapInArrow(search, "query_id long, vec_id long, score double"))
