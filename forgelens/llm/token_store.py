@@ -28,7 +28,6 @@ from forgelens.llm.rows import text_hash
 from forgelens.llm.tokens import encoder
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 6
 OFTEN = 16
 SLOT_BITS = 18
 
@@ -37,8 +36,8 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often: int = OFTEN) -> dict:
-    """Re-Pair over one block: each round replaces all pairs seen ``often`` times or more.
+def compress(ids: np.ndarray, doc_start: np.ndarray, often: int = OFTEN) -> dict:
+    """Re-Pair over one block: rounds replace all pairs seen ``often`` times or more until none is left.
 
     Where replaced pairs would overlap, every second one of the run is taken.
     """
@@ -46,12 +45,17 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often
     last = np.zeros(len(ids) + 1, bool)  # a pair does not start at the end of a document
     last[doc_start[1:] - 1] = True
     last = last[:-1]
-    left, right, count = [], [], 0
-    newest = 0
-    for turn in range(rounds):
-        # Only pairs with a symbol of the last round can have become frequent; those that had to wait go second.
-        fresh = symbols >= (newest if turn > 1 else 0)
-        at = np.flatnonzero((fresh[:-1] | fresh[1:]) & ~last[:-1])
+    left, right, lengths, count = [], [], [np.ones(base, np.int64)], 0
+    newest, waiting = 0, np.empty(0, np.uint64)
+    while True:
+        # Only pairs with a symbol of the last round can have become frequent, besides those that had to wait.
+        fresh = symbols >= newest
+        wanted = fresh[:-1] | fresh[1:]
+        if len(waiting):
+            marked = np.zeros(1 << SLOT_BITS, bool)
+            marked[_slots(waiting)] = True
+            wanted |= marked[_slots(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])]
+        at = np.flatnonzero(wanted & ~last[:-1])
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]) if len(ordered) else np.zeros(1, int)
@@ -61,7 +65,8 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often
         # Two frequent pairs in one slot: the earlier one waits.
         table, number = np.full(1 << SLOT_BITS, ~np.uint64(0)), np.zeros(1 << SLOT_BITS, np.uint32)
         table[_slots(frequent)] = frequent
-        frequent = frequent[table[_slots(frequent)] == frequent]
+        placed = table[_slots(frequent)] == frequent
+        frequent, waiting = frequent[placed], frequent[~placed]
         newest = base + count
         number[_slots(frequent)] = newest + np.arange(len(frequent), dtype=np.uint32)
         slots = _slots(pairs)
@@ -78,12 +83,11 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, rounds: int = ROUNDS, often
         left.append((frequent >> np.uint64(32)).astype(np.uint32))
         right.append(frequent.astype(np.uint32))
         count += len(frequent)
+        known = np.concatenate(lengths)
+        lengths.append(known[left[-1]] + known[right[-1]])
     left, right = (np.concatenate([np.empty(0, np.uint32), *x]) for x in (left, right))
-    length = np.ones(base + count, np.int64)
-    for level in range(rounds):  # a rule is at most as deep as the rounds
-        length[base:] = length[left] + length[right]
     return {
-        "base": base, "symbols": symbols, "left": left, "right": right, "length": length[base:],
+        "base": base, "symbols": symbols, "left": left, "right": right, "length": np.concatenate([np.empty(0, np.int64), *lengths[1:]]),
         "doc_start": np.r_[0, np.flatnonzero(last) + 1][: len(doc_start) - 1],
     }
 

@@ -365,6 +365,13 @@ def test_languages_of_held_out_texts(spark, documents, odd_rows):
     assert {r.lang_pred for r in predicted_languages(docs, documents([])).collect()} == {"und"}
 
 
+def test_copies_of_a_passage_shrink_to_a_symbol_each():
+    passage = np.random.default_rng(12).integers(1, 50_000, size=3000)
+    copies = np.tile(passage, 300)
+    block = compress(copies, np.arange(0, len(copies) + 1, len(passage)))
+    assert len(block["symbols"]) <= 300 * 2 and np.array_equal(expand_block(block)[0], copies)
+
+
 @pytest.mark.parametrize("letters", ["abekilmonurastgwxz", "абвгдежзиклмнопрст", "अआइईउऊकखगघचछजझटठडढ"])
 def test_languages_in_the_same_letters(spark, documents, letters):
     # Two invented languages that draw their words from different lexicons.
