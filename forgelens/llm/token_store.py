@@ -57,6 +57,10 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, often: int = OFTEN) -> dict
             wanted |= marked[_slots(symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:])]
         at = np.flatnonzero(wanted & ~last[:-1])
         pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        # Pairs in a slot with few pairs are rare themselves; the others are counted exactly.
+        slots = _slots(pairs)
+        busy = (np.bincount(slots, minlength=1 << SLOT_BITS) >= often)[slots]
+        at, pairs, slots = at[busy], pairs[busy], slots[busy]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]) if len(ordered) else np.zeros(1, int)
         frequent = ordered[edges[:-1][np.diff(edges) >= often]]
@@ -69,7 +73,6 @@ def compress(ids: np.ndarray, doc_start: np.ndarray, often: int = OFTEN) -> dict
         frequent, waiting = frequent[placed], frequent[~placed]
         newest = base + count
         number[_slots(frequent)] = newest + np.arange(len(frequent), dtype=np.uint32)
-        slots = _slots(pairs)
         found = np.flatnonzero(table[slots] == pairs)
         hit = at[found]
         run = np.maximum.accumulate(np.where(np.r_[True, np.diff(hit) != 1], np.arange(len(hit)), 0))
