@@ -16,12 +16,12 @@ from forgelens.plans import checks as K
 from forgelens.plans import commits as C
 from forgelens.plans import courses as T
 from forgelens.plans import dashboard as D
+from forgelens.plans import influence as I
 from forgelens.plans import inventory as V
 from forgelens.plans import ledger as L
 from forgelens.plans import people as P
 from forgelens.plans import projects as J
 from forgelens.plans import reviews as R
-from forgelens.plans.influence import reviewer_influence as influence
 from forgelens.runtime import ensure_checkpoint_dir, new_run_dir
 from forgelens.sinks import TableIndex, bulk_lines, json_array
 from forgelens.sources import Sources
@@ -409,7 +409,17 @@ def reviews_between_organizations(spark: SparkSession, source_dir: str) -> DataF
 
 def reviewer_influence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank of each person by how much influential people rely on their reviews."""
-    return influence(_src(spark, source_dir))
+    return I.reviewer_influence(_src(spark, source_dir))
+
+
+def reviewer_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to three people to ask for each open review, from those who know its project and submitter."""
+    return I.reviewer_suggestions(_src(spark, source_dir))
+
+
+def identity_activity_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each person's longest pause between two contributions and the project they came back to."""
+    return L.identity_activity_gaps(_src(spark, source_dir))
 
 
 def review_waiting_time(spark: SparkSession, source_dir: str) -> DataFrame:

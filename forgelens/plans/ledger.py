@@ -7,8 +7,8 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions import month_start
-from forgelens.operators import first_per_key, in_period
+from forgelens.functions import days_open, epoch_micros, month_start
+from forgelens.operators import first_per_key, in_period, profiles, with_next_time
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
 from forgelens.sources import Sources
@@ -85,3 +85,31 @@ def reviews_between_organizations(ledger: DataFrame) -> DataFrame:
     return votes.join(submitted, "review").groupBy("submitter_org", "reviewer_org").agg(
         F.count(F.lit(1)).alias("votes"), F.count_distinct("review").alias("reviews"), F.count_distinct("uuid").alias("reviewers")
     )
+
+
+def identity_activity_gaps(src: Sources) -> DataFrame:
+    """Each person's longest pause between two contributions, and what they came back to.
+
+    Contributions are those of the ledger. ``kind`` and ``project`` are those of the first one
+    after the pause; a commit has the project of its repository, anything else that of its
+    review. Of equal pauses the earliest counts. Times after the retrieval time or up to
+    1970-01-01, where unset clocks stand, are left out. People seen only once have no row.
+    """
+    commits = C.commit_document_columns(src, ["id", "author_uuid", "author_date", "project_name"]).select(
+        F.lit("commit").alias("kind"), "id", F.col("author_uuid").alias("uuid"), F.col("author_date").alias("done_at"), F.col("project_name").alias("project")
+    )
+    kept = R.kept_reviews(src, ("submitted_on", "project"))
+    reviews = kept.select(F.lit("review").alias("kind"), "id", "uuid", F.col("submitted_on").alias("done_at"), "project")
+    events = first_per_key(R.review_events(src), ["id"], [F.col("uuid").asc()]).join(kept.select(F.col("issue").alias("review"), "project"), "review", "left")
+    entries = commits.unionByName(reviews).unionByName(
+        events.select(F.lit("event").alias("kind"), "id", "uuid", F.col("event_date").alias("done_at"), "project")
+    )
+    timely = (F.col("done_at") >= F.lit("1970-01-02").cast("timestamp_ntz")) & F.coalesce(F.col("done_at") <= R.retrieval_time_value(src), F.lit(True))
+    times = entries.filter(timely).groupBy("uuid", "done_at").agg(F.min(F.struct("kind", "id", "project")).alias("first"))
+    pauses = with_next_time(times.select("uuid", "done_at"), "uuid", "done_at", "done_at", "back_at").filter("back_at IS NOT NULL")
+    length = epoch_micros("back_at") - epoch_micros("done_at")
+    longest = pauses.groupBy("uuid").agg(F.max(F.struct(length.alias("length"), (-epoch_micros("done_at")).alias("early"), "done_at", "back_at")).alias("pause"))
+    back = times.select("uuid", F.col("done_at").alias("back_at"), "first")
+    return longest.select("uuid", F.col("pause.done_at").alias("left_at"), "pause.back_at").join(back, ["uuid", "back_at"]).join(profiles(src), "uuid", "left").select(
+        "uuid", "name", "left_at", "back_at", days_open("left_at", "back_at").alias("days"), "first.kind", "first.project"
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import make_sources, ts
 from forgelens.operators import with_next_time
-from forgelens.plans import courses, ledger, people, projects
+from forgelens.plans import courses, influence, ledger, people, projects
 from forgelens.plans.influence import reviewer_influence, weighted_rank
 
 TRACKERS = [(1, "https://review", "gerrit", ts("2015-04-10"))]
@@ -216,3 +216,36 @@ def test_suggested_project(spark):
     commits = [commit(1, 1), commit(2, 2), commit(3, 3), commit(4, 2, 2), commit(5, 3, 2), commit(6, 4, 2)]
     assert rows(projects.project_suggestions(community(spark, commits))) == {(2, "two", 3, 7, "Seven", 2, 0.5)}
     assert rows(projects.project_suggestions(community(spark, commits[:3]))) == {(2, "two", 0, None, None, None, None)}
+
+
+def test_suggested_reviewers_know_project_and_submitter(spark):
+    vote = lambda id_, issue, by, day="2015-03-01": (id_, issue, "Code-Review", "1", "1", by, ts(day))
+    src = make_sources(
+        spark, trackers=TRACKERS, people_uidentities=[(n, "scr", u) for n, u in enumerate("sabcdefo", 1)],
+        identities=[("a", "Ann", None, 0), ("e", "Bot", None, 1)],
+        issues=[review(1), *[review(n, status="MERGED") for n in (2, 3, 4)], review(5, project="q", status="MERGED"), review(6, project=None), review(7, submitter=8)],
+        changes=[
+            vote(1, 2, 2), vote(2, 3, 2), vote(3, 4, 2), vote(4, 1, 2),  # a knows most, but has voted on review 1
+            vote(5, 2, 3), vote(6, 3, 3), vote(7, 3, 3),  # b: two reviews, one of them twice
+            vote(8, 2, 4), vote(9, 5, 4),  # c: one review here, two of the submitter's
+            vote(10, 2, 5), vote(11, 2, 7),  # d and f: one review
+            vote(12, 2, 6), vote(13, 3, 6), vote(14, 4, 6),  # e is a bot
+            vote(15, 4, 8, "2014-01-01"), vote(16, 4, 1),  # o voted long ago, the submitter on their own review
+        ],
+    )
+    assert rows(influence.reviewer_suggestions(src)) == {
+        ("10", "p", 1, "b", None, 2, 2), ("10", "p", 2, "c", None, 1, 2), ("10", "p", 3, "d", None, 1, 1),
+    }
+    assert rows(influence.reviewer_suggestions(src, k=1)) == {("10", "p", 1, "b", None, 2, 2)}
+
+
+def test_longest_pause_and_what_ended_it(spark):
+    src = community(
+        spark, [commit(1, 1, day="1970-01-01"), commit(2, 1, day="2014-01-01"), commit(3, 1, day="2014-01-11"), commit(4, 1, day="2037-01-01"), commit(5, 2, repository=2)],
+        people_uidentities=[(1, "scm", "u1"), (2, "scm", "u2"), (1, "scr", "u1"), (3, "scr", "u3")],
+        issues=[review(1, day="2014-01-21"), review(2, day="2014-01-25", submitter=3)],
+        changes=[(1, 2, "Code-Review", "1", "1", 1, ts("2014-03-01 12:00")), (2, 1, "Verified", "1", "1", 3, ts("2014-01-25"))],
+    )
+    assert rows(ledger.identity_activity_gaps(src)) == {("u1", "P1", ts("2014-01-21"), ts("2014-03-01 12:00"), 39, "event", "p")}
+    once_more = community(spark, [commit(1, 1, day="2014-01-01"), commit(2, 1, day="2014-01-11"), commit(3, 1, repository=2, day="2014-01-21")], trackers=[])
+    assert rows(ledger.identity_activity_gaps(once_more)) == {("u1", "P1", ts("2014-01-01"), ts("2014-01-11"), 10, "commit", "Seven")}
