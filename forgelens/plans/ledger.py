@@ -11,6 +11,7 @@ from forgelens.functions import days_open, epoch_micros, month_start
 from forgelens.operators import first_per_key, in_period, profiles, with_next_time
 from forgelens.plans import commits as C
 from forgelens.plans import reviews as R
+from forgelens.runtime import ensure_checkpoint_dir
 from forgelens.sources import Sources
 
 LEDGER_COLUMNS = ["kind", "id", "uuid", "done_at", "org_id", "org_name", "review", "field"]
@@ -95,6 +96,7 @@ def identity_activity_gaps(src: Sources) -> DataFrame:
     review. Of equal pauses the earliest counts. Times after the retrieval time or up to
     1970-01-01, where unset clocks stand, are left out. People seen only once have no row.
     """
+    ensure_checkpoint_dir(src.spark)
     commits = C.commit_document_columns(src, ["id", "author_uuid", "author_date", "project_name"]).select(
         F.lit("commit").alias("kind"), "id", F.col("author_uuid").alias("uuid"), F.col("author_date").alias("done_at"), F.col("project_name").alias("project")
     )
@@ -105,7 +107,7 @@ def identity_activity_gaps(src: Sources) -> DataFrame:
         events.select(F.lit("event").alias("kind"), "id", "uuid", F.col("event_date").alias("done_at"), "project")
     )
     timely = (F.col("done_at") >= F.lit("1970-01-02").cast("timestamp_ntz")) & F.coalesce(F.col("done_at") <= R.retrieval_time_value(src), F.lit(True))
-    times = entries.filter(timely).groupBy("uuid", "done_at").agg(F.min(F.struct("kind", "id", "project")).alias("first"))
+    times = entries.filter(timely).groupBy("uuid", "done_at").agg(F.min(F.struct("kind", "id", "project")).alias("first")).checkpoint()
     pauses = with_next_time(times.select("uuid", "done_at"), "uuid", "done_at", "done_at", "back_at").filter("back_at IS NOT NULL")
     length = epoch_micros("back_at") - epoch_micros("done_at")
     longest = pauses.groupBy("uuid").agg(F.max(F.struct(length.alias("length"), (-epoch_micros("done_at")).alias("early"), "done_at", "back_at")).alias("pause"))
