@@ -18,8 +18,8 @@ from forgelens.llm import letters as letters_module
 from forgelens.llm.language import predicted_languages
 from forgelens.llm.letters import letter_grams, letter_kinds
 from forgelens.llm.line_dedup import aligned_blocks, alignments, passages, without_repeated_lines
-from forgelens.llm.mixing import mix, mixed_copies, pivot, units_of
-from forgelens.llm.packing import pack, packed_sequences
+from forgelens.llm.mixing import mix, mixed_copies, pivot, source_targets, units_of
+from forgelens.llm.packing import fullest, pack, packed_sequences
 from forgelens.llm.quality import good_documents, quality_scores
 from forgelens.llm.simhash import close_fingerprints, drop_near_copies, nearby_codewords, simhash_groups
 from forgelens.llm.token_store import compress, expand, expand_block, read_tokens, stored_documents, write_token_store
@@ -245,6 +245,37 @@ def test_mix_meets_its_targets(spark, documents, odd_rows):
     assert Counter(r.doc_id for r in mixed.collect()) == expected
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 10, "b": 1000, "c": 300, None: 5}, {"B": 100, "a": 100, "é": 100, "漢": 100}, {None: 7}, {"a": 0, "b": 9, "c": 1}, {"a": 5000, "b": 1, "c": 1, "d": 1, "e": 1, "f": 40},
+])
+def test_targets_by_definition(spark, sizes):
+    names = sorted((s for s in sizes if s is not None), key=lambda s: [ord(c) for c in s]) + [None] * (None in sizes)
+    weights, capped = {s: (3, 1, 2)[i % 3] for i, s in enumerate(names)}, {}
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(capped.values())
+        open_ = [s for s in names if s not in capped]
+        target = capped | {s: rest * weights[s] / sum(weights[o] for o in open_) for s in open_}
+        above = [s for s in open_ if target[s] > 2 * sizes[s]]
+        if not above:
+            break
+        capped |= {s: 2 * sizes[s] for s in above}
+    units = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, words long")
+    found = {r.source: r.target for r in source_targets(units).collect()}
+    assert found == pytest.approx(target)
+
+
+def test_fullest_combination_equals_brute_force():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        room, items = int(draw.integers(1, 60)), draw.integers(1, 40, int(draw.integers(1, 10))).tolist()
+        sums = {0}
+        for n in items:
+            sums |= {s + n for s in sums}
+        counts = np.bincount(items, minlength=61).tolist()
+        taken = fullest(counts, sorted(set(items), reverse=True), room)
+        assert sum(taken) == max(s for s in sums if s <= room) and not Counter(taken) - Counter(items)
+
+
 def test_packing_fills_sequences():
     assert len(set(pack(np.array([6, 5, 4, 3, 2]), 10)[0])) == 2
     lengths = np.random.default_rng(4).integers(1, 900, 3000)
