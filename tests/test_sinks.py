@@ -7,6 +7,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -286,3 +287,14 @@ def test_load_requests_hold_every_document_once(spark, scratch):
     assert send_load_requests(requests, recording_transport(scratch)) == 25
     with pytest.raises(Exception, match="rejected"):
         send_load_requests(requests, recording_transport(scratch, reject=True))
+
+
+def test_load_requests_are_written_document_by_document(spark, scratch, monkeypatch):
+    written, text = [], DataFrameWriter.text
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, *a, **k: written.append(writer._df) or text(writer, *a, **k))
+    lines = spark.range(25).select(F.lit("repo").alias("doc_type"), F.col("id").cast("string").alias("key"), F.lit("{}").alias("source"))
+    write_load_requests(lines, {"repo": "q-scm-repo"}, f"{scratch}/requests", 10)
+    assert written[0].filter("request > 0").count() == 25
+    found = {r.request: (r.documents, r.body) for r in read_load_requests(spark, f"{scratch}/requests").collect()}
+    assert [found[i][0] for i in range(4)] == [0, 10, 10, 5]
+    assert all(body.endswith("{}\n") and body.count("\n") == 2 * n for n, body in list(found.values()) if n)
