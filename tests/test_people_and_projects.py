@@ -249,3 +249,13 @@ def test_longest_pause_and_what_ended_it(spark):
     assert rows(ledger.identity_activity_gaps(src)) == {("u1", "P1", ts("2014-01-21"), ts("2014-03-01 12:00"), 39, "event", "p")}
     once_more = community(spark, [commit(1, 1, day="2014-01-01"), commit(2, 1, day="2014-01-11"), commit(3, 1, repository=2, day="2014-01-21")], trackers=[])
     assert rows(ledger.identity_activity_gaps(once_more)) == {("u1", "P1", ts("2014-01-01"), ts("2014-01-11"), 10, "commit", "Seven")}
+
+
+def test_ranking_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    frame, kept = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a, **k: kept.append(df.schema) or checkpoint(df, *a, **k))
+    links = spark.createDataFrame([("ann", "bob", 1), ("bob", "ann", 2), ("cy", "ann", 1)], "source string, target string, weight long")
+    assert sum(r.rank for r in weighted_rank(links).collect()) == pytest.approx(1)
+    rounds = [schema for schema in kept if {"share", "received"} & set(schema.names)]
+    assert len(rounds) > 2 and all(f.dataType.typeName() in ("long", "double") for schema in rounds for f in schema)
