@@ -10,7 +10,7 @@ import pytest
 from conftest import make_sources, ts
 from forgelens.operators import with_next_time
 from forgelens.plans import courses, influence, ledger, people, projects
-from forgelens.plans.influence import reviewer_influence, weighted_rank
+from forgelens.plans.influence import common_people, reviewer_influence, weighted_rank
 
 TRACKERS = [(1, "https://review", "gerrit", ts("2015-04-10"))]
 
@@ -251,6 +251,19 @@ def test_longest_pause_and_what_ended_it(spark):
     assert rows(ledger.identity_activity_gaps(once_more)) == {("u1", "P1", ts("2014-01-01"), ts("2014-01-11"), 10, "commit", "Seven")}
 
 
+def test_common_people_of_projects_and_submitters(spark):
+    pairs = spark.createDataFrame([(f"p{i}", s, i) for i in range(5) for s in ("busy", "calm", "new")], "project string, submitter string, most long")
+    in_project = spark.createDataFrame(
+        [(f"p{i}", f"u{i + j}", j + 1) for i in range(5) for j in range(4)] + [(None, "u4", 9)], "project string, uuid string, project_reviews long"
+    )
+    circle = [("busy", f"u{j}", j) for j in range(3, 300)] + [("calm", "u4", 1), ("calm", "x", 2)]
+    of_submitter = spark.createDataFrame(circle, "submitter string, uuid string, submitter_reviews long")
+    found = common_people(pairs, in_project, of_submitter)
+    expected = [(f"p{i}", s, u, i, j + 1, n) for i in range(5) for j in range(4) for s, u, n in circle if u == f"u{i + j}"]
+    assert rows(found.select("project", "submitter", "uuid", "most", "project_reviews", "submitter_reviews")) == set(expected)
+    assert found.count() == len(expected)
+
+
 def test_ranking_rounds_move_numbers_instead_of_names(spark, monkeypatch):
     frame, kept = type(spark.range(1)), []
     checkpoint = frame.checkpoint
