@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forgelens.llm import letters as letters_module
+from forgelens.llm import toxicity
 from forgelens.llm.language import predicted_languages
 from forgelens.llm.letters import letter_grams, letter_kinds
 from forgelens.llm.line_dedup import aligned_blocks, alignments, passages, without_repeated_lines
@@ -382,6 +383,23 @@ def test_toxic_words_are_found_in_every_script(spark, documents, letters):
     assert sum((r.score >= 0.5) != (r.doc_id % 5 == 0) for r in scores if r.doc_id >= 300) <= 10
 
 
+def test_rare_letter_sequences_count_as_fully_as_frequent_ones(spark, documents, odd_rows, monkeypatch):
+    # Every word is invented; half of the texts hold an insult that few others share.
+    rows = [(100 + i, prose(i, 40) + (f" grubwix{i % 7} " if i % 2 else " ") + prose(i + 1, 40)) for i in range(60)]
+    known = labels(spark, [(100 + i, 1, i % 2) for i in range(40)])
+    scores = lambda: sorted(((r.doc_id or 0, r.score) for r in toxicity_scores(documents(rows + odd_rows), known).collect()))
+    whole = scores()
+    monkeypatch.setattr(toxicity, "MODEL_GRAMS", 300)
+    assert scores() == [(i, pytest.approx(score, abs=1e-9)) for i, score in whole]
+
+
+def test_sequences_that_share_a_cell_keep_their_values(monkeypatch):
+    monkeypatch.setattr(toxicity, "CELL_BITS", 4)
+    grams = np.arange(1, 101, dtype=np.uint64)
+    table = toxicity.Table(grams, grams.astype(np.float32))
+    assert np.array_equal(table.get(grams), grams) and np.isnan(table.get(grams + np.uint64(100))).all()
+
+
 def test_languages_of_held_out_texts(spark, documents, odd_rows):
     words = {"aa": "thing ought shall where", "bb": "nicht schön durch werden", "cc": "qué mañana donde según"}
     draw = np.random.default_rng(7)
