@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forgelens.runtime import ensure_checkpoint_dir
 from forgelens.sinks.encode import json_array
 
 
@@ -24,30 +23,26 @@ SHARD_ROWS = 500_000
 
 def write_names_values(df: DataFrame, path: str, dateformat: str = "utime",
                        order_by: Sequence[str | Column] | None = None,
-                       shard_rows: int = SHARD_ROWS) -> str:
+                       shard_rows: int = SHARD_ROWS, rows: int | None = None) -> str:
     """Writes ``df`` as one names/values object under ``path`` (a new folder).
 
     With ``order_by`` the rows are in that order over all shards. A shard has about
-    ``shard_rows`` rows. The rows are checkpointed, so that where the object opens and
-    closes is decided on the same rows that are written.
+    ``shard_rows`` rows. ``rows`` is the number of rows, counted if not given. The rows
+    travel once, as columns: the end of the object is a row of its own that sorts last,
+    and the first row of the first shard opens the object.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by or []]
-    keys = [f"k{i}" for i in range(len(order))]
-    rows = df.select(json_array(df, dateformat).alias("v"), *(c.alias(k) for c, k in zip(order, keys))).checkpoint()
-    shards = max(1, -(-rows.count() // shard_rows))
-    dealt = rows.repartitionByRange(shards, *keys).sortWithinPartitions(*keys) if keys else rows.repartition(shards)
-    placed = dealt.select("v", F.monotonically_increasing_id().alias("at")).checkpoint()
-    first, last = placed.agg(F.min("at"), F.max("at")).first()
+    shards = max(1, -(-(df.count() if rows is None else rows) // shard_rows))
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by or [F.xxhash64(*df.columns)]]
+    keys = [f"_k{i}" for i in range(len(order))]
+    keyed = df.select("*", *(c.alias(k) for c, k in zip(order, keys)), F.lit(False).alias("_end"))
+    end = df.sparkSession.range(1).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in keyed.schema.fields[:-1]), F.lit(True).alias("_end"))
+    dealt = keyed.unionByName(end).repartitionByRange(shards, "_end", *keys).sortWithinPartitions("_end", *keys)
+    placed = dealt.withColumn("_at", F.monotonically_increasing_id())
     head = json.dumps({"names": list(df.columns)}, ensure_ascii=False)[:-1] + ', "values": ['
-    if first is None:
-        lines = spark.createDataFrame([(f"{head}\n]}}",)], "line string").coalesce(1)
-    else:
-        opening = F.when(F.col("at") == first, F.lit(f"{head}\n")).otherwise(F.lit(","))
-        closing = F.when(F.col("at") == last, F.lit("\n]}")).otherwise(F.lit(""))
-        lines = placed.select(F.concat(opening, "v", closing).alias("line"))
-    lines.write.mode("errorifexists").text(path)
+    opening = F.when(F.col("_at") == 0, F.lit(f"{head}\n")).when(F.col("_end"), F.lit("")).otherwise(F.lit(","))
+    value = F.when(F.col("_end"), F.lit("]}")).otherwise(json_array(df, dateformat))
+    placed.select(F.concat(opening, value).alias("line")).write.mode("errorifexists").text(path)
     return path
 
 

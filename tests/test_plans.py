@@ -54,6 +54,7 @@ def test_one_row_per_key_keeps_a_partial_limit_before_the_shuffle(spark, tiny_di
 
 @pytest.mark.parametrize("build, table, column, scans", [
     (C.commit_documents, "identities", "is_bot", 1),
+    (C.commit_documents, "scmlog", "added", 1),
     (R.event_documents, "changes", "changed_on", 2),
     (R.review_documents, "changes", "changed_on", 1),
 ])

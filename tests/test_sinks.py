@@ -228,6 +228,37 @@ def test_two_communities_with_equal_ids_stay_apart(spark, tiny_dir, scratch):
     assert sink.read("alpha-scm").filter("doc_type = 'commit'").count() == alpha.count()
 
 
+def test_communities_with_the_same_tables_share_the_rows_derived_from_them(spark, tiny_dir, scratch, monkeypatch):
+    built = []
+    for plans, name in ((C, "commit_documents"), (R, "review_documents"), (R, "event_documents")):
+        build = getattr(plans, name)
+        monkeypatch.setattr(plans, name, lambda *a, _name=name, _build=build, **k: built.append(_name) or _build(*a, **k))
+    src, sink = Sources.at(spark, tiny_dir), TableIndex(spark, scratch)
+    D.load_dashboards([D.Community("Alpha", src), D.Community("Beta", src)], sink)
+    assert sorted(built) == ["commit_documents", "event_documents", "review_documents"]
+    for kind in ("scm", "scr"):
+        alpha, beta = ({(r.doc_type, r.key, r.source) for r in sink.read(f"{name}-{kind}").collect()} for name in ("alpha", "beta"))
+        assert beta == {(t, key, source.replace('"dashboard":"Alpha"', '"dashboard":"Beta"')) for t, key, source in alpha}
+
+
+def test_a_report_is_written_without_copies_of_its_rows(spark, scratch):
+    def files():
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+    before = files()
+    write_names_values(spark.range(30).select("id"), f"{scratch}/report", order_by=["id"], shard_rows=10)
+    assert files() == before
+
+
+def test_a_report_in_no_order_and_with_equal_keys_keeps_every_row(spark, scratch):
+    df = spark.range(40).select(F.lit(None).cast("string").alias("text"), (F.col("id") % 2).alias("id"))
+    for name, order in (("any", None), ("equal", ["id", "text"])):
+        path = write_names_values(df, f"{scratch}/{name}", order_by=order, shard_rows=10)
+        doc = json.loads("".join(open(part, encoding="utf-8").read() for part in sorted(glob.glob(f"{path}/part-*"))))
+        assert sorted(row[1] for row in doc["values"]) == [0] * 20 + [1] * 20
+
+
 def test_source_snapshot_refuses_a_changed_schema(spark, tiny_dir):
     src = Sources.at(spark, tiny_dir)
     renamed = src.scmlog().withColumnRenamed("rev", "hash")
